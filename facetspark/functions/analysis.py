@@ -115,22 +115,51 @@ def analyze_values(values: Column) -> Column:
     return F.transform(values, analyze)
 
 
-def positioned(token_lists: Column) -> Column:
-    """Turn per-value token arrays into ``array<struct<pos:int, token:string>>``.
+def value_offsets(token_lists: Column) -> Column:
+    """Position of the first token of each value: ``array<int>``.
 
-    The k-th token of value i gets position
-    ``tokens in values 0..i-1 + POSITION_GAP * i + k``.
+    Value i starts at ``tokens in values 0..i-1 + POSITION_GAP * i``. One pass
+    with ``aggregate``; callers keep the token lists in their own column so
+    analysis runs once per value.
     """
-    sizes = F.transform(token_lists, lambda t: F.size(t))
+    init = F.struct(F.array().cast("array<int>").alias("b"), F.lit(0).alias("n"), F.lit(0).alias("i"))
+
+    def step(acc: Column, toks: Column) -> Column:
+        start = acc["n"] + F.lit(POSITION_GAP) * acc["i"]
+        return F.struct(
+            F.concat(acc["b"], F.array(start.cast("int"))).alias("b"),
+            (acc["n"] + F.size(toks)).alias("n"),
+            (acc["i"] + 1).alias("i"),
+        )
+
+    return F.aggregate(token_lists, init, step, lambda acc: acc["b"])
+
 
-    def per_value(toks: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda acc, x: acc + x)
-        base = before + F.lit(POSITION_GAP) * i
-        return F.transform(
-            toks, lambda t, k: F.struct((base + k).cast("int").alias("pos"), t.alias("token"))
+def positioned(token_lists: str, offsets: str) -> Column:
+    """``array<struct<pos:int, token:string>>`` from a column of per-value token
+    arrays and a column of value offsets (see :func:`value_offsets`)."""
+    offs = F.col(offsets)
+    return F.flatten(
+        F.transform(
+            F.col(token_lists),
+            lambda toks, i: F.transform(
+                toks, lambda t, k: F.struct((offs[i] + k).cast("int").alias("pos"), t.alias("token"))
+            ),
         )
+    )
 
-    return F.flatten(F.transform(token_lists, per_value))
+
+def with_positions(df, values: str, analyse_value, out: str = "toks"):
+    """Add ``out`` = positioned tokens of the ``values`` array column.
+
+    Three projections - token lists, value offsets, positions - so every
+    value is analysed exactly once; the intermediate columns are marked as
+    non-deterministic-free plain columns and dropped afterwards.
+    """
+    d = df.withColumn("_tl", F.transform(F.col(values), analyse_value))
+    d = d.withColumn("_off", value_offsets(F.col("_tl")))
+    d = d.withColumn(out, positioned("_tl", "_off"))
+    return d.drop("_tl", "_off")
 
 
 def fold_sql(expr: str) -> str:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetspark.functions.analysis import POSITION_GAP, fold, positioned, tokenize
+from facetspark.functions.analysis import POSITION_GAP, fold, tokenize, with_positions
 
 KEYWORD_PREFIXES = ("untokenized.", "meta.")
 SORT_PREFIX = "sorted."
@@ -67,13 +67,8 @@ def tokenize_corpus(records: DataFrame) -> DataFrame:
     The k-th token of value i has position
     ``tokens in values 0..i-1 + 100 * i + k``.
     """
-    t = _text_rows(records).select(
-        "collection",
-        "rec_id",
-        "field",
-        F.inline(positioned(F.transform("vals", tokenize))),
-    )
-    return t
+    t = with_positions(_text_rows(records), "vals", tokenize)
+    return t.select("collection", "rec_id", "field", F.inline("toks"))
 
 
 def fold_corpus(tokens: DataFrame) -> DataFrame:
@@ -90,13 +85,11 @@ def term_occurrences(records: DataFrame, include_values: bool = False) -> DataFr
     same way as keyword fields (used by clause evaluation).
     """
     kind = field_kind(F.col("field"))
-    text = records.filter(kind == "text").select(
-        "collection",
-        "rec_id",
-        "field",
-        F.lit("text").alias("kind"),
-        positioned(F.transform("vals", lambda v: F.transform(tokenize(v), fold))).alias("toks"),
-    )
+    text = with_positions(
+        records.filter(kind == "text").select("collection", "rec_id", "field", "vals"),
+        "vals",
+        lambda v: F.transform(tokenize(v), fold),
+    ).withColumn("kind", F.lit("text"))
     text = text.select(
         "collection",
         "rec_id",

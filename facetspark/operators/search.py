@@ -66,6 +66,7 @@ class SearchIndex:
 
     records: DataFrame
     scoped: bool = False
+    fields: tuple[str, ...] | None = None
 
     def _scope(self, df: DataFrame) -> DataFrame:
         s = F.col("collection") if self.scoped else F.lit(ALL)
@@ -73,8 +74,15 @@ class SearchIndex:
 
     @cached_property
     def postings(self) -> DataFrame:
-        """Postings of every field but the id, with whole values for non-text fields."""
-        return self._scope(build_postings(self.records, include_values=True))
+        """Postings of every field but the id, with whole values for non-text fields.
+
+        With ``fields`` set, only those fields are indexed (a single query
+        needs the postings of the fields it names, not of the whole corpus).
+        """
+        recs = self.records
+        if self.fields is not None:
+            recs = recs.filter(F.col("field").isin(list(self.fields)))
+        return self._scope(build_postings(recs, include_values=True))
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -113,6 +121,11 @@ def single_query(
     return spark.createDataFrame(rows, CLAUSE_SCHEMA)
 
 
+def literal_kinds(clauses: Sequence[tuple]) -> set[str]:
+    """Clause kinds of ``(field, relation, term, ...)`` tuples, plus match-all for negation-only groups."""
+    return {clause_kind(c[1], c[2]) for c in clauses} | {"all"}
+
+
 def and_query(spark: SparkSession, clauses: Sequence[tuple], scope: str = ALL) -> DataFrame:
     """One conjunction of ``(field, relation, term)`` or ``(field, relation, term, boost)``."""
     rows = []
@@ -135,7 +148,8 @@ def expand_bare_words(clauses: DataFrame, field_boosts: Sequence[tuple[str, floa
     else:
         fb = F.array().cast("array<struct<f:string,b:double>>")
     qualified = F.array(F.struct(F.col("field").alias("f"), F.lit(1.0).alias("b")))
-    targets = F.when(F.col("field").isNull(), fb).otherwise(qualified)
+    bare = F.col("field").isNull() & (F.col("term") != "*")
+    targets = F.when(bare, fb).otherwise(qualified)
     out = clauses.select("*", F.posexplode(targets).alias("sub", "fb"))
     return out.select(
         *[c for c in clauses.columns if c not in ("field", "boost")],
@@ -266,14 +280,41 @@ def _all_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     return a.join(index.universe, "scope").select(*_CARRY, "rec_id", F.col("boost").alias("part"))
 
 
-def clause_matches(index: SearchIndex, resolved: DataFrame) -> DataFrame:
-    """``qid, cid, grp, neg, rec_id, part`` for every clause a record satisfies."""
-    parts = (
-        _terms_matches(index, resolved)
-        .unionByName(_wildcard_matches(index, resolved))
-        .unionByName(_range_matches(index, resolved))
-        .unionByName(_all_matches(index, resolved))
-    )
+def clause_kind(relation: str | None, term: str) -> str:
+    """The kind :func:`resolve` gives a clause, known up front for literal queries."""
+    rel = relation or "="
+    if rel not in RELATIONS:
+        return "error"
+    if term == "*" and rel in ("=", "exact"):
+        return "all"
+    if rel == "=" and "*" in term:
+        return "wildcard"
+    if rel in ("=", "exact"):
+        return "terms"
+    return "range"
+
+
+_BRANCHES = {
+    "terms": lambda i, r: _terms_matches(i, r),
+    "wildcard": lambda i, r: _wildcard_matches(i, r),
+    "range": lambda i, r: _range_matches(i, r),
+    "all": lambda i, r: _all_matches(i, r),
+}
+
+
+def clause_matches(index: SearchIndex, resolved: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """``qid, cid, grp, neg, rec_id, part`` for every clause a record satisfies.
+
+    ``kinds`` limits the plan to the clause kinds present (known for literal
+    queries); a batch of logged queries uses all of them.
+    """
+    use = [k for k in _BRANCHES if kinds is None or k in kinds]
+    parts = None
+    for k in use:
+        b = _BRANCHES[k](index, resolved)
+        parts = b if parts is None else parts.unionByName(b)
+    if parts is None:
+        parts = _all_matches(index, resolved.filter(F.lit(False)))
     return parts.groupBy("qid", "cid", "rec_id").agg(
         F.first("grp").alias("grp"), F.first("neg").alias("neg"), F.sum("part").alias("part")
     )
@@ -305,6 +346,7 @@ def evaluate(
     clauses: DataFrame,
     field_boosts: Sequence[tuple[str, float]] = (),
     coord: bool = True,
+    kinds: Sequence[str] | None = None,
 ) -> DataFrame:
     """Hits of every query: ``qid, rec_id, score`` (score rounded to 6 places).
 
@@ -312,7 +354,7 @@ def evaluate(
     """
     base = add_universe_clauses(clauses.select(*[c.split()[0] for c in CLAUSE_SCHEMA.split(", ")]))
     resolved = resolve(expand_bare_words(base, field_boosts))
-    m = clause_matches(index, resolved)
+    m = clause_matches(index, resolved, kinds)
     need = base.groupBy("qid", "grp").agg(
         F.count_distinct(F.when(~F.col("neg"), F.col("cid"))).alias("need")
     )
