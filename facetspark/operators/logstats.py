@@ -179,17 +179,14 @@ def compact(seconds: DataFrame) -> DataFrame:
     for i, level in enumerate(LEVELS[:-1]):
         flag = kept[i].select(F.col("p").alias(f"_k{i}"), F.lit(True).alias(f"_f{i}"))
         x = x.join(F.broadcast(flag), trunc(level, F.col("bucket")) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
-    grain = F.lit("second")
-    for i in range(len(LEVELS) - 2, -1, -1):
-        grain = F.when(F.col(f"_f{i}").isNull(), F.lit(LEVELS[i])).otherwise(grain) if i == 0 else grain
-    # coarsest level whose bucket is not kept
+    # coarsest level whose bucket keeps no children
     expr = None
     for i, level in enumerate(LEVELS[:-1]):
         cond = F.col(f"_f{i}").isNull()
         expr = F.when(cond, F.lit(level)) if expr is None else expr.when(cond, F.lit(level))
     grain = expr.otherwise(F.lit("second"))
     x = x.withColumn("grain", grain)
-    b = F.date_trunc(F.col("grain"), F.col("bucket")) if False else _trunc_by(F.col("grain"), F.col("bucket"))
+    b = _trunc_by(F.col("grain"), F.col("bucket"))
     x = x.select("stat", "grain", b.alias("bucket"), "vals", "count")
     return x.groupBy("stat", "grain", "bucket", "vals").agg(F.sum("count").cast("long").alias("count"))
 
