@@ -170,3 +170,8 @@ def fold_sql(expr: str) -> str:
     for k, v in EXTRA_FOLDS_MANY.items():
         out = f"replace({out}, '{k}', '{v}')"
     return out
+
+
+# DuckDB twin of :func:`analyze` for one string expression: list of folded terms.
+def analyze_sql(expr: str) -> str:
+    return f"list_transform(regexp_extract_all({expr}, '[\\p{{L}}\\p{{N}}]+'), t -> {fold_sql('t')})"

@@ -150,3 +150,29 @@ def write_sorted(df: DataFrame, path: str, sort_cols: list[str]) -> None:
     df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).write.mode(
         "overwrite"
     ).parquet(path)
+
+
+# DuckDB statements over a view ``cr`` of current records (collection, rec_id,
+# field, vals), used to check the Spark plans on small tables.
+TEXT_FIELD_SQL = (
+    "field <> '__id__' AND NOT (starts_with(field, 'untokenized.') OR starts_with(field, 'meta.') "
+    "OR starts_with(field, 'sorted.') OR starts_with(field, 'range.double.') OR starts_with(field, '_timestamp_.'))"
+)
+KEYWORD_FIELD_SQL = "(starts_with(field, 'untokenized.') OR starts_with(field, 'meta.'))"
+
+# Positioned tokens of text fields: tk(collection, rec_id, field, pos, token).
+TOKENS_SQL = rf"""
+tv AS (
+  SELECT collection, rec_id, field, i, regexp_extract_all(v, '[\p{{L}}\p{{N}}]+') AS toks
+  FROM (SELECT collection, rec_id, field, unnest(vals) AS v, unnest(range(len(vals))) AS i
+        FROM cr WHERE {TEXT_FIELD_SQL})
+),
+tvo AS (
+  SELECT *, coalesce(sum(len(toks)) OVER (PARTITION BY rec_id, field ORDER BY i
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 100 * i AS off
+  FROM tv
+),
+tk AS (
+  SELECT collection, rec_id, field, CAST(off + k AS INTEGER) AS pos, toks[k + 1] AS token
+  FROM (SELECT *, unnest(range(len(toks))) AS k FROM tvo)
+)"""

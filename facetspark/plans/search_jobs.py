@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetspark.functions.analysis import analyze
+from facetspark.functions.analysis import analyze, fold_sql
 from facetspark.functions.ordering import ranked_top
 from facetspark.operators import facets as fc
 from facetspark.operators import ranking as rk
 from facetspark.operators import results as rs
 from facetspark.operators.postings import (
     DEFAULT_FIELD,
+    KEYWORD_FIELD_SQL,
+    TOKENS_SQL,
     build_postings,
     fold_corpus,
     tokenize_corpus,
@@ -34,6 +36,7 @@ from facetspark.operators.search import (
 from facetspark.operators.suggest import complete_prefix as complete
 from facetspark.operators.suggest import logged_prefixes, suggest_spelling as suggest
 from facetspark.plans.catalog import Catalog
+from facetspark.sources.changes import CURRENT_RECORDS_SQL
 
 BOOK = "https://types.example.org/Book"
 DEFAULT_WORD = "kemlannad"
@@ -538,3 +541,133 @@ def faceted_search(
     ).distinct()
     return total.unionByName(page).unionByName(fac).unionByName(sug)
 
+
+
+# ---------------------------------------------------------------- DuckDB statements of the defaults
+#
+# Each statement computes what the function of the same name returns with its
+# default parameters, over the input tables registered as views. They state the
+# results independently of the Spark plans and serve as checks on small tables.
+
+_CR = f"cr AS ({CURRENT_RECORDS_SQL})"
+_TERMS = f"""{_CR}, {TOKENS_SQL},
+tm AS (SELECT collection, rec_id, field, pos, {fold_sql('token')} AS term FROM tk),
+kw AS (SELECT collection, rec_id, field, unnest(vals) AS term FROM cr WHERE {KEYWORD_FIELD_SQL}),
+terms AS (SELECT collection, rec_id, field, term FROM tm UNION ALL SELECT collection, rec_id, field, term FROM kw),
+vals AS (SELECT collection, rec_id, field, unnest(vals) AS v FROM cr)"""
+
+TOKENIZE_CORPUS_SQL = f"WITH {_CR}, {TOKENS_SQL} SELECT rec_id, field, pos, token FROM tk"
+FOLD_CORPUS_SQL = f"WITH {_TERMS} SELECT rec_id, field, pos, term FROM tm"
+TERM_DICTIONARY_SQL = f"""WITH {_TERMS}
+SELECT field, term, count(DISTINCT rec_id) AS df FROM terms WHERE collection = 'catalogue' GROUP BY field, term"""
+LOOKUP_IDS_SQL = f"""WITH {_CR}
+SELECT DISTINCT rec_id FROM record_changes WHERE rec_id IN (SELECT rec_id FROM cr)"""
+MATCH_ALL_SQL = f"WITH {_CR} SELECT DISTINCT rec_id, collection FROM cr"
+COUNT_HITS_SQL = f"WITH {_CR} SELECT collection, count(DISTINCT rec_id) AS total FROM cr GROUP BY collection"
+MATCH_TERM_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM tm WHERE field = 'dc:title' AND term = '{DEFAULT_WORD}'"""
+MATCH_PHRASE_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT a.rec_id FROM tm a JOIN tm b ON a.rec_id = b.rec_id AND a.field = b.field AND b.pos = a.pos + 1
+WHERE a.field = 'dc:title' AND a.term = 'nechal' AND b.term = '{DEFAULT_WORD}'"""
+MATCH_EXACT_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM vals WHERE field = 'untokenized.rdf:type' AND v = '{BOOK}'"""
+MATCH_PREFIX_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM tm WHERE field = 'dc:title' AND starts_with(term, 'kem')"""
+MATCH_WILDCARD_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM tm WHERE field = 'dc:title' AND term LIKE '%ch_l'"""
+RANGE_STRING_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM vals WHERE field = 'sorted.dc:date' AND v >= '1950'"""
+_NUM = r"CASE WHEN regexp_full_match(trim(v), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(v) AS DOUBLE) END"
+RANGE_DOUBLE_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM vals WHERE field = 'range.double.pages' AND {_NUM} > 500"""
+RANGE_BETWEEN_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM vals WHERE field = 'range.double.pages' AND {_NUM} BETWEEN 100 AND 500"""
+_INSTANT = (
+    r"CASE WHEN regexp_full_match(trim(vals[1]), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z') "
+    r"THEN TRY_CAST(trim(vals[1]) AS TIMESTAMPTZ) END"
+)
+RANGE_TIMESTAMP_SQL = f"""WITH {_CR}
+SELECT DISTINCT rec_id FROM cr WHERE field = '_timestamp_.modified' AND {_INSTANT} >= TIMESTAMPTZ '2024-01-01 00:00:00+00'"""
+MATCH_BOOLEAN_SQL = f"""WITH {_TERMS},
+t AS (SELECT DISTINCT rec_id FROM tm WHERE field = 'dc:title' AND term = 'kemlannad'),
+h AS (SELECT DISTINCT rec_id FROM tm WHERE field = 'dc:title' AND term = 'harlum'),
+s AS (SELECT DISTINCT rec_id FROM tm WHERE field = 'dc:subject' AND term = 'golchal')
+SELECT rec_id FROM t UNION SELECT rec_id FROM (SELECT rec_id FROM h INTERSECT SELECT rec_id FROM s)"""
+MATCH_NOT_SQL = f"""WITH {_TERMS}
+SELECT DISTINCT rec_id FROM cr
+EXCEPT SELECT rec_id FROM tm WHERE field = 'dc:title' AND term = '{DEFAULT_WORD}'"""
+MATCH_DEFAULT_SQL = f"""WITH {_TERMS}
+SELECT rec_id FROM tm WHERE field = '__all__' AND term IN ('kemlannad', 'harlum')
+GROUP BY rec_id HAVING count(DISTINCT term) = 2"""
+MATCH_ANY_FIELD_SQL = f"""WITH {_TERMS},
+per AS (SELECT DISTINCT t.rec_id, t.term FROM terms t JOIN field_weights w ON t.field = w.field
+        WHERE t.term IN ('kemlannad', 'harlum'))
+SELECT rec_id FROM per GROUP BY rec_id HAVING count(*) = 2"""
+FILTER_QUERIES_SQL = f"""WITH {_TERMS}
+SELECT rec_id FROM vals WHERE field = 'untokenized.rdf:type' AND v = '{BOOK}'
+INTERSECT SELECT rec_id FROM tm WHERE field = 'dc:date' AND term >= '1950'"""
+MATCH_FUZZY_SQL = f"""WITH {_TERMS}
+SELECT rec_id, CAST(min(levenshtein(term, 'kemlanad')) AS INTEGER) AS best FROM tm
+WHERE field = 'dc:title' AND levenshtein(term, 'kemlanad') <= 2 GROUP BY rec_id"""
+MATCH_NEAR_SQL = f"""WITH {_TERMS}
+SELECT a.rec_id, CAST(min(abs(a.pos - b.pos)) AS INTEGER) AS gap FROM tm a JOIN tm b
+  ON a.rec_id = b.rec_id AND a.field = b.field
+WHERE a.field = 'dc:description' AND a.term = '{DEFAULT_WORD}' AND b.term = 'golchal' AND abs(a.pos - b.pos) <= 5
+GROUP BY a.rec_id"""
+_FACET = """WITH {terms},
+fv AS (SELECT DISTINCT rec_id, {value} AS value FROM {source} WHERE field = '{field}'),
+c AS (SELECT value, count(*) AS count FROM fv GROUP BY value)
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, value{alias}, count FROM c
+QUALIFY rank <= {n}"""
+FACET_BY_COUNT_SQL = _FACET.format(
+    terms=_TERMS, value="v", source="vals", field="untokenized.rdf:type", order="count DESC, value", alias="", n=10
+)
+FACET_BY_TERM_SQL = _FACET.format(
+    terms=_TERMS, value="v", source="vals", field="untokenized.dc:language", order="value", alias="", n=1 << 30
+)
+FACET_TOKENS_SQL = _FACET.format(
+    terms=_TERMS, value="term", source="tm", field="__all__", order="count DESC, value", alias=" AS term", n=20
+)
+FACET_MULTI_SQL = f"""WITH {_TERMS},
+fv AS (SELECT DISTINCT rec_id, field, v AS value FROM vals
+       WHERE field IN ('untokenized.rdf:type', 'untokenized.dc:language', 'untokenized.lh:holder')),
+c AS (SELECT field, value, count(*) AS count FROM fv GROUP BY field, value),
+r AS (SELECT field, value, count, CAST(row_number() OVER (PARTITION BY field ORDER BY
+        CASE WHEN field = 'untokenized.dc:language' THEN 0 ELSE count END DESC, value) AS INTEGER) AS rank FROM c)
+SELECT field, rank, value, count FROM r
+WHERE (field = 'untokenized.rdf:type' AND rank <= 5) OR field = 'untokenized.dc:language'
+   OR (field = 'untokenized.lh:holder' AND rank <= 10)"""
+ENTRY_TOP_TYPES_SQL = f"""WITH {_TERMS},
+hits AS (SELECT rec_id FROM vals WHERE collection = 'catalogue' AND field = 'untokenized.dc:language' AND v = 'lang/eng'
+         INTERSECT SELECT rec_id FROM tm WHERE field = 'dc:title' AND term = '{DEFAULT_WORD}'),
+fv AS (SELECT DISTINCT rec_id, v AS value FROM vals WHERE field = 'untokenized.rdf:type' AND rec_id IN (SELECT rec_id FROM hits)),
+c AS (SELECT value, count(*) AS count FROM fv GROUP BY value)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count FROM c QUALIFY rank <= 5"""
+_SORTED = f"""WITH {_CR},
+ids AS (SELECT DISTINCT rec_id FROM cr),
+k AS (SELECT i.rec_id,
+        (SELECT vals[1] FROM cr WHERE cr.rec_id = i.rec_id AND field = 'sorted.dc:date') AS k0,
+        (SELECT vals[1] FROM cr WHERE cr.rec_id = i.rec_id AND field = 'sorted.dc:title') AS k1
+      FROM ids i),
+o AS (SELECT CAST(row_number() OVER (ORDER BY k0 DESC NULLS LAST, k1 ASC NULLS LAST, rec_id) - 1 AS BIGINT) AS pos,
+             rec_id FROM k)"""
+SORT_HITS_SQL = f"{_SORTED} SELECT pos, rec_id FROM o"
+PAGE_HITS_SQL = f"{_SORTED} SELECT pos, rec_id, (SELECT count(*) FROM ids) AS total FROM o WHERE pos >= 0 AND pos < 10"
+COMPLETE_PREFIX_SQL = rf"""WITH {_TERMS},
+w AS (SELECT DISTINCT unnest(regexp_split_to_array(trim(query_text), '\s+')) AS w FROM search_log WHERE query_text IS NOT NULL),
+p AS (SELECT DISTINCT left(w, length(w) - 1) AS prefix FROM w WHERE ends_with(w, '*') AND w <> '*'),
+d AS (SELECT term, count(DISTINCT rec_id) AS df FROM tm WHERE field = '__all__' GROUP BY term),
+m AS (SELECT prefix, term, CAST(row_number() OVER (PARTITION BY prefix ORDER BY df DESC, term) AS INTEGER) AS rank
+      FROM p JOIN d ON starts_with(d.term, p.prefix))
+SELECT prefix, rank, term FROM m WHERE rank <= 10"""
+RANK_RELEVANCE_SQL = f"""WITH {_TERMS},
+n AS (SELECT count(DISTINCT rec_id) AS n FROM cr),
+q AS (SELECT * FROM (VALUES ('kemlannad'), ('harlum')) q(term)),
+p AS (SELECT rec_id, term, count(*) AS tf FROM tm WHERE field = '__all__' GROUP BY rec_id, term),
+fl AS (SELECT rec_id, count(*) AS field_len FROM tm WHERE field = '__all__' GROUP BY rec_id),
+d AS (SELECT term, count(*) AS df FROM p GROUP BY term),
+s AS (SELECT p.rec_id, count(*) AS matched,
+        sum(sqrt(p.tf) * pow(1 + ln((SELECT n FROM n) / (d.df + 1)), 2) / sqrt(fl.field_len)) AS raw
+      FROM p JOIN q USING (term) JOIN d USING (term) JOIN fl USING (rec_id) GROUP BY p.rec_id),
+r AS (SELECT rec_id, round(matched / 2.0 * raw, 6) AS score FROM s)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, rec_id) AS INTEGER) AS rank, rec_id, score FROM r QUALIFY rank <= 10"""
