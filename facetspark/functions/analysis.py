@@ -174,4 +174,5 @@ def fold_sql(expr: str) -> str:
 
 # DuckDB twin of :func:`analyze` for one string expression: list of folded terms.
 def analyze_sql(expr: str) -> str:
-    return f"list_transform(regexp_extract_all({expr}, '[\\p{{L}}\\p{{N}}]+'), t -> {fold_sql('t')})"
+    tokens = f"regexp_extract_all({expr}, '[\\p{{L}}\\p{{N}}]+')"
+    return f"list_transform({tokens}, lambda t: {fold_sql('t')})"

@@ -148,3 +148,62 @@ def approx_top_clauses(spark: SparkSession, base_dir: str, error: float = 0.001)
     totals = e.groupBy("month").agg(F.count("*").alias("n"))
     kept = counts.join(F.broadcast(totals), "month").filter(F.col("count") >= F.lit(error) * F.col("n"))
     return kept.select("month", "value", F.col("count").cast("long"))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the defaults
+
+_LABELS = """
+cl AS (
+  SELECT request_id, collection, ts, unnest(range(len(filters) + len(clauses))) AS pos,
+         unnest(filters || clauses) AS c
+  FROM search_log
+),
+lab AS (
+  SELECT request_id, collection, ts, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN c.field IS NULL THEN lower(c.term)
+              ELSE concat_ws(' ', c.field,
+                     CASE WHEN c.modifier IS NOT NULL THEN c.relation || '/' || c.modifier ELSE c.relation END,
+                     CASE WHEN contains(lower(c.term), ' ') THEN '"' || lower(c.term) || '"' ELSE lower(c.term) END)
+         END AS label
+  FROM cl
+)"""
+LOG_CLAUSES_SQL = f"WITH {_LABELS} SELECT request_id, pos, label FROM lab"
+SEARCH_LOG_STATISTICS_SQL = f"""WITH {_LABELS},
+c AS (SELECT collection, label, count(*) AS count FROM lab GROUP BY collection, label)
+SELECT collection, CAST(row_number() OVER (PARTITION BY collection ORDER BY count DESC, label) AS INTEGER) AS rank,
+       label, count FROM c QUALIFY rank <= 100"""
+LOG_REQUESTS_SQL = """WITH ev AS (SELECT DISTINCT * FROM request_attrs),
+per AS (SELECT request_id, name, list(value ORDER BY seq) AS vals, min(ts) AS ts FROM ev GROUP BY request_id, name)
+SELECT request_id, min(ts) AS ts, list(struct_pack(name := name, vals := vals) ORDER BY name) AS attrs
+FROM per GROUP BY request_id"""
+_COMBOS = """ev AS (SELECT DISTINCT * FROM request_attrs),
+req AS (SELECT request_id, min(ts) AS ts FROM ev GROUP BY request_id),
+c1 AS (SELECT request_id, 'clause' AS stat, [value] AS vals FROM ev WHERE name = 'clause'),
+c2 AS (SELECT a.request_id, 'collection|format' AS stat, [a.value, b.value] AS vals
+       FROM ev a JOIN ev b ON a.request_id = b.request_id WHERE a.name = 'collection' AND b.name = 'format'),
+combos AS (SELECT c.request_id, c.stat, c.vals, r.ts FROM (SELECT * FROM c1 UNION ALL SELECT * FROM c2) c
+           JOIN req r USING (request_id))"""
+STAT_COMBINATIONS_SQL = f"WITH {_COMBOS} SELECT stat, vals, count(*) AS count FROM combos GROUP BY stat, vals"
+STAT_TOP_SQL = f"""WITH {_COMBOS},
+c AS (SELECT stat, vals, count(*) AS count FROM combos GROUP BY stat, vals)
+SELECT stat, CAST(row_number() OVER (PARTITION BY stat ORDER BY count DESC, vals) AS INTEGER) AS rank, vals, count
+FROM c QUALIFY rank <= 100"""
+STAT_ROLLUP_SQL = f"""WITH {_COMBOS},
+g AS (SELECT unnest(['second', 'minute', 'hour', 'day', 'month', 'year']) AS grain)
+SELECT stat, grain, date_trunc(grain, ts) AS bucket, vals, count(*) AS count FROM combos, g GROUP BY ALL
+UNION ALL
+SELECT stat, 'all' AS grain, NULL AS bucket, vals, count(*) AS count FROM combos GROUP BY ALL"""
+STREAM_STATISTICS_SQL = f"""WITH {_COMBOS}
+SELECT stat, date_trunc('second', ts) AS bucket, vals, count(*) AS count FROM combos GROUP BY ALL"""
+STAT_CUSTOM_MEASURE_SQL = f"""WITH {_COMBOS},
+g AS (SELECT unnest(['day', 'month']) AS grain)
+SELECT stat, grain, date_trunc(grain, ts) AS bucket, vals, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT request_id) AS n_requests
+FROM combos, g GROUP BY ALL"""
+MERGE_PEER_STATISTICS_SQL = f"""WITH {_COMBOS},
+both_sides AS (SELECT stat, vals, count(*) AS count FROM combos GROUP BY ALL
+               UNION ALL SELECT stat, vals, count FROM peer_counts),
+t AS (SELECT stat, vals, sum(count) AS count FROM both_sides GROUP BY ALL)
+SELECT stat, CAST(row_number() OVER (PARTITION BY stat ORDER BY count DESC, vals) AS INTEGER) AS rank, vals,
+       CAST(count AS BIGINT) AS count
+FROM t QUALIFY rank <= 100"""
