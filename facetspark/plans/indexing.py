@@ -225,3 +225,41 @@ def write_xml_updates(spark: SparkSession, base_dir: str, out_dir: str | None =
     back = spark.read.parquet(mpath)
     back.select("message").write.mode("overwrite").text(os.path.join(out, "xml"))
     return back
+
+
+# ---------------------------------------------------------------- DuckDB statements of the defaults
+
+
+def _terms_sql() -> str:
+    from facetspark.functions.analysis import fold_sql
+    from facetspark.operators.postings import KEYWORD_FIELD_SQL, TOKENS_SQL
+    from facetspark.sources.changes import CURRENT_RECORDS_SQL
+
+    return f"""cr AS ({CURRENT_RECORDS_SQL}), {TOKENS_SQL},
+tm AS (SELECT collection, rec_id, field, pos, {fold_sql('token')} AS term FROM tk),
+kwv AS (SELECT collection, rec_id, field, unnest(vals) AS term, unnest(range(len(vals))) AS i, len(vals) AS n
+        FROM cr WHERE {KEYWORD_FIELD_SQL}),
+terms AS (SELECT collection, rec_id, field, term FROM tm UNION ALL SELECT collection, rec_id, field, term FROM kwv)"""
+
+
+BUILD_SEARCH_INDEX_SQL = f"""WITH {_terms_sql()}
+SELECT collection, field, term, count(DISTINCT rec_id) AS df FROM terms GROUP BY ALL"""
+BUILD_POSTINGS_SQL = f"""WITH {_terms_sql()},
+flen AS (SELECT rec_id, field, count(*) AS field_len FROM tm GROUP BY ALL)
+SELECT rec_id, field, term, CAST(count(*) AS INTEGER) AS tf, list(pos ORDER BY pos) AS positions,
+       CAST(any_value(field_len) AS INTEGER) AS field_len
+FROM tm JOIN flen USING (rec_id, field) GROUP BY rec_id, field, term
+UNION ALL
+SELECT rec_id, field, term, CAST(count(*) AS INTEGER), list(CAST(i * 100 AS INTEGER) ORDER BY i), CAST(any_value(n) AS INTEGER)
+FROM kwv GROUP BY rec_id, field, term"""
+ROUTE_COLLECTIONS_SQL = """WITH ch AS (SELECT DISTINCT * FROM record_changes),
+fl AS (SELECT DISTINCT * FROM record_fields),
+eff AS (SELECT * FROM ch WHERE rec_id IS NOT NULL
+        AND (op = 'delete' OR (op = 'add' AND txn_id IN (SELECT txn_id FROM fl)))),
+win AS (SELECT * FROM eff QUALIFY row_number() OVER (
+          PARTITION BY collection, rec_id ORDER BY change_seq DESC, (op = 'delete') DESC) = 1),
+live AS (SELECT * FROM win WHERE op = 'add')
+SELECT live.collection, count(DISTINCT live.rec_id) AS n_records,
+       CAST(coalesce(sum((SELECT count(*) FROM fl WHERE fl.txn_id = live.txn_id AND fl.value IS NOT NULL)), 0) AS BIGINT)
+         AS n_values
+FROM live GROUP BY live.collection"""
