@@ -199,8 +199,9 @@ def _terms_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
         F.size("terms").alias("n"),
         F.posexplode("terms").alias("i", "term"),
     )
+    # one row per collection (or one in all), broadcast to every query term
     q = q.join(index.dictionary, ["scope", "field", "term"], "left").join(
-        index.sizes, "scope", "left"
+        F.broadcast(index.sizes), "scope", "left"
     )
     q = q.withColumn(
         "idf", F.lit(1.0) + F.log(F.col("n_docs") / (F.coalesce(F.col("df"), F.lit(0)) + F.lit(1)))
@@ -276,8 +277,9 @@ def _range_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
 
 
 def _all_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
+    # match-all clauses are few; broadcasting them streams the records through once
     a = cl.filter(F.col("kind") == "all").select(*_CARRY, "scope")
-    return a.join(index.universe, "scope").select(*_CARRY, "rec_id", F.col("boost").alias("part"))
+    return index.universe.join(F.broadcast(a), "scope").select(*_CARRY, "rec_id", F.col("boost").alias("part"))
 
 
 def clause_kind(relation: str | None, term: str) -> str:
