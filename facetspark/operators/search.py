@@ -67,6 +67,7 @@ class SearchIndex:
     records: DataFrame
     scoped: bool = False
     fields: tuple[str, ...] | None = None
+    postings_path: str | None = None
 
     def _scope(self, df: DataFrame) -> DataFrame:
         s = F.col("collection") if self.scoped else F.lit(ALL)
@@ -79,11 +80,18 @@ class SearchIndex:
         With ``fields`` set, only those fields are indexed (a single query
         needs the postings of the fields it names, not of the whole corpus).
         """
+        if self.postings_path is not None:
+            return self.records.sparkSession.read.parquet(self.postings_path)
         recs = self.records
         if self.fields is not None:
             recs = recs.filter(F.col("field").isin(list(self.fields)))
         return self._scope(build_postings(recs, include_values=True))
 
+    def written(self, path: str) -> "SearchIndex":
+        """The same index with its postings written once to ``path`` and read back."""
+        self.postings.write.mode("overwrite").parquet(path)
+        return SearchIndex(self.records, self.scoped, self.fields, path)
+
     @cached_property
     def dictionary(self) -> DataFrame:
         return self.postings.groupBy("scope", "field", "term").agg(F.count("*").alias("df"))
@@ -206,10 +214,14 @@ def _terms_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     q = q.withColumn(
         "idf", F.lit(1.0) + F.log(F.col("n_docs") / (F.coalesce(F.col("df"), F.lit(0)) + F.lit(1)))
     )
-    p = q.join(
-        index.postings.select("scope", "field", "term", "rec_id", "kind", "positions", "field_len"),
-        ["scope", "field", "term"],
-    )
+    norm = F.when(F.col("kind") == "text", F.sqrt(F.col("field_len"))).otherwise(F.lit(1.0))
+    post = index.postings.select("scope", "field", "term", "rec_id", "kind", "tf", "positions", "field_len")
+    # one-word clauses: the postings row is the match, its tf the frequency
+    single = q.filter(F.col("n") == 1).join(post.drop("positions"), ["scope", "field", "term"])
+    part1 = F.col("boost") * F.sqrt(F.col("tf")) * F.col("idf") * F.col("idf") / norm
+    one = single.select(*_CARRY, "rec_id", part1.alias("part"))
+    # phrases: every word present, then positions shifted by the word's offset must meet
+    p = q.filter(F.col("n") > 1).join(post, ["scope", "field", "term"])
     g = p.groupBy("qid", "cid", "sub", "rec_id").agg(
         *[F.first(c).alias(c) for c in ("grp", "neg", "boost", "n", "kind", "field_len")],
         F.count_distinct("i").alias("got"),
@@ -223,9 +235,8 @@ def _terms_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
         lambda acc, x: F.array_intersect(acc, x),
     )
     g = g.withColumn("ptf", F.size(inter)).filter(F.col("ptf") > 0)
-    norm = F.when(F.col("kind") == "text", F.sqrt(F.col("field_len"))).otherwise(F.lit(1.0))
     part = F.col("boost") * F.sqrt(F.col("ptf")) * F.col("idf_sum") * F.col("idf_sum") / norm
-    return g.select(*_CARRY, "rec_id", part.alias("part"))
+    return one.unionByName(g.select(*_CARRY, "rec_id", part.alias("part")))
 
 
 def _wildcard_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
@@ -357,27 +368,25 @@ def evaluate(
     base = add_universe_clauses(clauses.select(*[c.split()[0] for c in CLAUSE_SCHEMA.split(", ")]))
     resolved = resolve(expand_bare_words(base, field_boosts))
     m = clause_matches(index, resolved, kinds)
-    need = base.groupBy("qid", "grp").agg(
-        F.count_distinct(F.when(~F.col("neg"), F.col("cid"))).alias("need")
-    )
+    # clause ids are unique within a query and each belongs to one group, so
+    # counts of matching rows are counts of distinct clauses
+    pos_clause = ~F.col("neg")
+    real = F.col("cid") < F.lit(1_000_000)
+    need = base.groupBy("qid", "grp").agg(F.sum(F.when(pos_clause, 1).otherwise(0)).alias("need"))
     per_grp = m.groupBy("qid", "grp", "rec_id").agg(
-        F.count_distinct(F.when(~F.col("neg"), F.col("cid"))).alias("npos"),
+        F.sum(F.when(pos_clause, 1).otherwise(0)).alias("npos"),
         F.max(F.col("neg")).alias("anyneg"),
+        F.sum(F.when(pos_clause & real, 1).otherwise(0)).alias("nmatch"),
+        F.sum(F.when(pos_clause, F.col("part")).otherwise(F.lit(0.0))).alias("raw"),
     )
-    sat = (
-        per_grp.join(need, ["qid", "grp"])
-        .filter((F.col("npos") == F.col("need")) & ~F.col("anyneg"))
-        .select("qid", "rec_id")
-        .distinct()
-    )
-    total_pos = base.filter(~F.col("neg") & (F.col("cid") < 1_000_000)).groupBy("qid").agg(
-        F.count_distinct("cid").alias("n_pos")
+    per_grp = per_grp.join(need, ["qid", "grp"]).withColumn(
+        "ok", (F.col("npos") == F.col("need")) & ~F.col("anyneg")
     )
-    pos = m.filter(~F.col("neg")).groupBy("qid", "rec_id").agg(
-        F.count_distinct(F.when(F.col("cid") < 1_000_000, F.col("cid"))).alias("nmatch"),
-        F.sum("part").alias("raw"),
+    per_rec = per_grp.groupBy("qid", "rec_id").agg(
+        F.max("ok").alias("ok"), F.sum("nmatch").alias("nmatch"), F.sum("raw").alias("raw")
     )
-    hits = sat.join(pos, ["qid", "rec_id"], "left").join(total_pos, "qid", "left")
+    total_pos = base.filter(pos_clause & real).groupBy("qid").agg(F.count("*").alias("n_pos"))
+    hits = per_rec.filter(F.col("ok")).join(total_pos, "qid", "left")
     factor = (
         F.when(F.col("n_pos") > 0, F.col("nmatch") / F.col("n_pos")).otherwise(F.lit(1.0))
         if coord
