@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from facetspark.operators.postings import build_postings, term_dictionary, write_sorted
 from facetspark.sources import xml as xmlsrc
 from facetspark.sources.changes import (
-    contract_columns,
+    public_columns,
     current_records,
     delete_marks,
     record_fields_of,
@@ -41,7 +41,7 @@ def index_record_changes(spark: SparkSession, base_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "index_record_changes")
     changes = read_table(spark, base_dir, "record_changes")
     fields = read_table(spark, base_dir, "record_fields")
-    recs = contract_columns(current_records(changes, fields))
+    recs = public_columns(current_records(changes, fields))
     recs.write.mode("overwrite").partitionBy("collection").parquet(os.path.join(out, "records"))
     rejected_adds(changes, fields).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
     back = spark.read.parquet(os.path.join(out, "records"))
@@ -57,7 +57,7 @@ def route_collections(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "route_collections")
     changes = read_table(spark, base_dir, "record_changes")
     fields = read_table(spark, base_dir, "record_fields")
-    recs = contract_columns(current_records(changes, fields, key=("collection", "rec_id")))
+    recs = public_columns(current_records(changes, fields, key=("collection", "rec_id")))
     path = os.path.join(out, "records")
     recs.write.mode("overwrite").partitionBy("collection").parquet(path)
     back = spark.read.parquet(path)
@@ -162,7 +162,7 @@ def incremental_index_update(
     snapshot_changes(spark, changes.filter(F.col("received_ts") < c), fields, snap)
     nxt = os.path.join(out, "snapshot-1")
     apply_changes(spark, snap, changes.filter(F.col("received_ts") >= c), fields, nxt)
-    return contract_columns(spark.read.parquet(os.path.join(nxt, "records")))
+    return public_columns(spark.read.parquet(os.path.join(nxt, "records")))
 
 
 def load_xml_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

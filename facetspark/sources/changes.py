@@ -128,7 +128,7 @@ def delete_marks(changes: DataFrame, fields: DataFrame) -> DataFrame:
     return w.filter(F.col("is_delete")).drop("is_delete")
 
 
-def contract_columns(records: DataFrame) -> DataFrame:
+def public_columns(records: DataFrame) -> DataFrame:
     """The public shape of current records."""
     return records.select("collection", "rec_id", "field", "vals", F.col("n_vals").cast("int"))
 
