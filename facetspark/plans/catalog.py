@@ -8,7 +8,6 @@ with the query that uses it.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +23,6 @@ class Catalog:
         self.spark = spark
         self.base_dir = base_dir
 
-    def materialized(self, out_dir: str) -> "Catalog":
-        """The same catalogue with its current records written once to ``out_dir`` and read back.
-
-        Jobs that read the records many times (log replays) use this, so the
-        change log is resolved once and later stages start from a short lineage.
-        """
-        path = os.path.join(out_dir, "records")
-        self.records.write.mode("overwrite").parquet(path)
-        other = Catalog(self.spark, self.base_dir)
-        other.__dict__["records"] = self.spark.read.parquet(path)
-        return other
-
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
