@@ -115,51 +115,38 @@ def analyze_values(values: Column) -> Column:
     return F.transform(values, analyze)
 
 
-def value_offsets(token_lists: Column) -> Column:
-    """Position of the first token of each value: ``array<int>``.
+def place_tokens(token_lists: Column) -> Column:
+    """``array<struct<pos:int, token:string>>`` from per-value token arrays, in one pass.
 
-    Value i starts at ``tokens in values 0..i-1 + POSITION_GAP * i``. One pass
-    with ``aggregate``; callers keep the token lists in their own column so
-    analysis runs once per value.
+    The k-th token of value i gets position ``tokens in values 0..i-1 +
+    POSITION_GAP * i + k``. The token lists are a lambda variable here, so
+    each value's tokens are computed once, whatever the number of values.
     """
-    init = F.struct(F.array().cast("array<int>").alias("b"), F.lit(0).alias("n"), F.lit(0).alias("i"))
+    elem = "array<struct<pos:int,token:string>>"
+    init = F.struct(F.array().cast(elem).alias("out"), F.lit(0).alias("n"), F.lit(0).alias("i"))
 
     def step(acc: Column, toks: Column) -> Column:
         start = acc["n"] + F.lit(POSITION_GAP) * acc["i"]
+        placed = F.transform(toks, lambda t, k: F.struct((start + k).cast("int").alias("pos"), t.alias("token")))
         return F.struct(
-            F.concat(acc["b"], F.array(start.cast("int"))).alias("b"),
+            F.concat(acc["out"], placed).alias("out"),
             (acc["n"] + F.size(toks)).alias("n"),
             (acc["i"] + 1).alias("i"),
         )
 
-    return F.aggregate(token_lists, init, step, lambda acc: acc["b"])
-
-
-def positioned(token_lists: str, offsets: str) -> Column:
-    """``array<struct<pos:int, token:string>>`` from a column of per-value token
-    arrays and a column of value offsets (see :func:`value_offsets`)."""
-    offs = F.col(offsets)
-    return F.flatten(
-        F.transform(
-            F.col(token_lists),
-            lambda toks, i: F.transform(
-                toks, lambda t, k: F.struct((offs[i] + k).cast("int").alias("pos"), t.alias("token"))
-            ),
-        )
-    )
+    return F.aggregate(token_lists, init, step, lambda acc: acc["out"])
 
 
 def with_positions(df, values: str, analyse_value, out: str = "toks"):
-    """Add ``out`` = positioned tokens of the ``values`` array column.
-
-    Three projections - token lists, value offsets, positions - so every
-    value is analysed exactly once; the intermediate columns are marked as
-    non-deterministic-free plain columns and dropped afterwards.
-    """
+    """Add ``out`` = positioned tokens of the ``values`` array column (see :func:`place_tokens`)."""
     d = df.withColumn("_tl", F.transform(F.col(values), analyse_value))
-    d = d.withColumn("_off", value_offsets(F.col("_tl")))
-    d = d.withColumn(out, positioned("_tl", "_off"))
-    return d.drop("_tl", "_off")
+    return d.withColumn(out, place_tokens(F.col("_tl"))).drop("_tl")
+
+
+def explode_tokens(toks: str = "toks") -> Column:
+    """Generator of ``pos, token`` rows. The outer form keeps Spark from re-deriving the token
+    array in an inferred pre-filter; callers drop the null row of an empty array."""
+    return F.inline_outer(F.col(toks))
 
 
 def fold_sql(expr: str) -> str:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetspark.functions.analysis import POSITION_GAP, fold, tokenize, with_positions
+from facetspark.functions.analysis import POSITION_GAP, explode_tokens, fold, tokenize, with_positions
 
 KEYWORD_PREFIXES = ("untokenized.", "meta.")
 SORT_PREFIX = "sorted."
@@ -68,7 +68,7 @@ def tokenize_corpus(records: DataFrame) -> DataFrame:
     ``tokens in values 0..i-1 + 100 * i + k``.
     """
     t = with_positions(_text_rows(records), "vals", tokenize)
-    return t.select("collection", "rec_id", "field", F.inline("toks"))
+    return t.select("collection", "rec_id", "field", explode_tokens("toks")).filter(F.col("pos").isNotNull())
 
 
 def fold_corpus(tokens: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def term_occurrences(records: DataFrame, include_values: bool = False) -> DataFr
         "field",
         "kind",
         F.size("toks").alias("field_len"),
-        F.inline("toks"),
-    ).withColumnRenamed("token", "term")
+        explode_tokens("toks"),
+    ).filter(F.col("pos").isNotNull()).withColumnRenamed("token", "term")
     kinds = ["keyword"] + (["sort", "double", "timestamp"] if include_values else [])
     kw = records.filter(kind.isin(kinds)).select(
         "collection",
