@@ -671,3 +671,32 @@ s AS (SELECT p.rec_id, count(*) AS matched,
       FROM p JOIN q USING (term) JOIN d USING (term) JOIN fl USING (rec_id) GROUP BY p.rec_id),
 r AS (SELECT rec_id, round(matched / 2.0 * raw, 6) AS score FROM s)
 SELECT CAST(row_number() OVER (ORDER BY score DESC, rec_id) AS INTEGER) AS rank, rec_id, score FROM r QUALIFY rank <= 10"""
+_GRAMS = "list_distinct(list_transform(range(greatest(length({w}) - {n} + 1, 0)), lambda i: substr({w}, i + 1, {n})))"
+# Suggestions per request and word occurrence, without the character offsets.
+SUGGEST_SPELLING_WORDS_SQL = rf"""WITH {_TERMS},
+d AS (SELECT term, count(DISTINCT rec_id) AS df FROM tm WHERE field = '__all__' GROUP BY term),
+occ AS (SELECT request_id, unnest(regexp_extract_all(query_text, '[\p{{L}}\p{{N}}]+')) AS raw
+        FROM search_log WHERE query_text IS NOT NULL),
+occw AS (SELECT request_id, {fold_sql('raw')} AS word FROM occ WHERE raw NOT IN ('AND', 'OR', 'NOT')),
+ww AS (SELECT DISTINCT word, CASE WHEN length(word) <= 5 THEN 2 ELSE 3 END AS n FROM occw
+       WHERE word NOT IN (SELECT term FROM d)),
+wg AS (SELECT word, n, CASE WHEN n = 2 THEN {_GRAMS.format(w='word', n=2)} ELSE {_GRAMS.format(w='word', n=3)} END AS g FROM ww),
+cand AS (SELECT wg.word, d.term, d.df, 1 - levenshtein(wg.word, d.term) / greatest(length(wg.word), length(d.term)) AS sim
+         FROM wg JOIN d ON abs(length(wg.word) - length(d.term)) <= 0.5 * greatest(length(wg.word), length(d.term))
+         WHERE len(list_intersect(wg.g, CASE WHEN wg.n = 2 THEN {_GRAMS.format(w='d.term', n=2)}
+                                        ELSE {_GRAMS.format(w='d.term', n=3)} END)) > 0),
+r AS (SELECT word, term, CAST(row_number() OVER (PARTITION BY word ORDER BY sim DESC, df DESC, term) AS INTEGER) AS rank
+      FROM cand WHERE sim >= 0.5 QUALIFY rank <= 5)
+SELECT occw.request_id, occw.word, r.rank, r.term AS suggestion FROM occw JOIN r USING (word)"""
+MORE_LIKE_THIS_SQL = f"""WITH {_TERMS},
+n AS (SELECT count(DISTINCT rec_id) AS n FROM cr),
+p AS (SELECT rec_id, term, count(*) AS tf FROM tm WHERE field = '__all__' GROUP BY rec_id, term),
+fl AS (SELECT rec_id, count(*) AS field_len FROM tm WHERE field = '__all__' GROUP BY rec_id),
+i AS (SELECT term, 1 + ln((SELECT n FROM n) / (count(*) + 1)) AS idf FROM p GROUP BY term),
+seeds AS (SELECT DISTINCT rec_id FROM cr ORDER BY rec_id LIMIT 10),
+prof AS (SELECT p.rec_id AS seed_id, p.term, i.idf FROM p JOIN i USING (term) WHERE p.rec_id IN (SELECT rec_id FROM seeds)
+         QUALIFY row_number() OVER (PARTITION BY p.rec_id ORDER BY p.tf * i.idf DESC, p.term) <= 10),
+s AS (SELECT prof.seed_id, p.rec_id, round(sum(sqrt(p.tf) * prof.idf * prof.idf / sqrt(fl.field_len)), 6) AS score
+      FROM prof JOIN p USING (term) JOIN fl ON fl.rec_id = p.rec_id WHERE p.rec_id <> prof.seed_id GROUP BY ALL)
+SELECT seed_id, CAST(row_number() OVER (PARTITION BY seed_id ORDER BY score DESC, rec_id) AS INTEGER) AS rank, rec_id, score
+FROM s QUALIFY rank <= 5"""

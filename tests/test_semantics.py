@@ -179,3 +179,19 @@ def test_merge_is_symmetric(spark):
     b = rows(ls.merge(right, left), "stat", "grain", "bucket", "vals", "count")
     assert a == b
     assert ("k", "month", dt.datetime(2023, 2, 1), ["a"], 6) in a
+
+
+def test_query_word_offsets(spark):
+    from facetspark.operators.suggest import query_words
+
+    # made-up query texts with padding, a prefix star, a connective and accents
+    log = spark.createDataFrame([(1, "  Ket* graur AND hulvalin"), (2, "Morée-x"), (3, None)], "request_id long, query_text string")
+    got = rows(query_words(log), "request_id", "raw", "word", "start_offset", "end_offset")
+    assert got == [
+        (1, "AND", "and", 13, 16),
+        (1, "Ket", "ket", 2, 5),
+        (1, "graur", "graur", 7, 12),
+        (1, "hulvalin", "hulvalin", 17, 25),
+        (2, "Morée", "moree", 0, 5),
+        (2, "x", "x", 6, 7),
+    ]
