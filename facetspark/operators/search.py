@@ -224,7 +224,7 @@ def _terms_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     p = q.filter(F.col("n") > 1).join(post, ["scope", "field", "term"])
     g = p.groupBy("qid", "cid", "sub", "rec_id").agg(
         *[F.first(c).alias(c) for c in ("grp", "neg", "boost", "n", "kind", "field_len")],
-        F.count_distinct("i").alias("got"),
+        F.size(F.collect_set("i")).alias("got"),
         F.sum("idf").alias("idf_sum"),
         F.collect_list(F.transform("positions", lambda x: x - F.col("i"))).alias("shifted"),
     )
