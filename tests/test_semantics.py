@@ -195,3 +195,13 @@ def test_query_word_offsets(spark):
         (2, "Morée", "moree", 0, 5),
         (2, "x", "x", 6, 7),
     ]
+
+
+def test_highlight_marks_first_match(spark):
+    from facetspark.operators.ranking import highlight
+
+    # made-up titles; the second value holds the word, in another case and with an accent folded away
+    recs = _records(spark, {"r1": {"t": ["no match here", "The red Föx jumps over the fox"]}, "r2": {"t": ["hen"]}})
+    hits = spark.createDataFrame([("r1",), ("r2",)], "rec_id string")
+    got = rows(highlight(recs, hits, "t", "fox", context=2), "rec_id", "snippet")
+    assert got == [("r1", "red <em>Föx</em> jumps")]
