@@ -37,6 +37,7 @@ from facetspark.tables import new_output_dir
 GROUP = 128  # sets compared with each other in one group, about
 QUERIES = 1024  # sets compared with one group in one call, about
 PASSES = 2
+NO_ID = -1
 
 _TOKEN_BYTES = 6  # of a hash, beside its bucket
 
@@ -296,11 +297,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     ``component_id`` is the smallest id that links reach. A document without
     words has an empty set and is alone. Copies always share a component, rows
-    that repeat an id are documents of their own, and a null id is taken as -1.
+    that repeat an id are documents of their own, and a null id is taken as
+    ``NO_ID``.
     """
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     path = new_output_dir(spark, "shared-shingles")
     (
         rows.mapInArrow(partial(_deal, width=width, buckets=buckets), _DEALT)
@@ -349,3 +351,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id names their component; all columns stay.
+
+    Of rows that repeat both id and text one is left.
+    """
+    found = near_duplicates(docs).filter(F.col("component_id") == F.col("doc_id"))
+    named = found.select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(named, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == named["_kept"], "left_semi").dropDuplicates(
+        ["doc_id", "text"]
+    )

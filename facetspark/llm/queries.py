@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from facetspark.llm import (
     bpe_codec,
+    fingerprints,
     language,
     near_duplicates,
+    neighbours,
     packing,
     quality,
     secret_scan,
@@ -26,6 +28,11 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of each document, of a half-edited copy and how like its neighbours they are."""
+    return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     vocabulary = os.path.join(default_folder(), "byte_bpe_50k.json")
@@ -62,6 +69,12 @@ def document_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
     return bpe_codec.encoding_digests(read_table(spark, base_dir, "documents"), vocabulary)
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expected severity of each document, learnt from the rated ones."""
     docs, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))

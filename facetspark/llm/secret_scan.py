@@ -14,8 +14,9 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: In the order in which kinds that start at one place are listed.
@@ -142,3 +143,13 @@ def mask_text(text: str | None, mark: str = "[secret]") -> str | None:
             out += [text[at:start], mark]
         at = max(at, end)
     return "".join(out) + text[at:] if out else text
+
+
+def masked(text: Column) -> Column:
+    """:func:`mask_text` for a column."""
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series) -> pd.Series:
+        return texts.map(mask_text)
+
+    return mask(text)
