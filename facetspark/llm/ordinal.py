@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetspark.functions.ordering import top_n_per_group
+
 # Text to distinct features, each named by a 64-bit hash, and their values.
 Features = Callable[[str | None], tuple[np.ndarray, np.ndarray]]
 
@@ -41,27 +43,43 @@ class OrdinalModel:
         return sigmoid(score - self.thresholds)
 
 
+def _common(names: list[np.ndarray]) -> np.ndarray:
+    """The features of at least ``LEAST_ROWS`` rows, ascending."""
+    every = np.concatenate([np.zeros(0, np.uint64), *names])
+    every.sort()
+    start = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[start[np.diff(np.append(start, len(every))) >= LEAST_ROWS]]
+
+
 def fit(
-    names: np.ndarray, value: np.ndarray, sizes: np.ndarray, grade: np.ndarray, l1: float, steps: int = 60
+    names: list[np.ndarray], values: list[np.ndarray], grade: np.ndarray, l1: float, steps: int = 80
 ) -> OrdinalModel:
     """Accelerated proximal gradient on the mean log-likelihood with an ``l1`` penalty on the weights.
 
-    Row ``i`` has the next ``sizes[i]`` entries of ``names`` and ``value``;
-    ``grade`` holds 0, 1, ... A single grade gives a model without thresholds.
-    Features of fewer than ``LEAST_ROWS`` rows say nothing and get no weight.
+    Row ``i`` has the features ``names[i]`` with ``values[i]``; ``grade`` holds
+    0, 1, ... A single grade gives a model without thresholds. Features of fewer
+    than ``LEAST_ROWS`` rows say nothing and get no weight. All grades count alike,
+    however many rows they have, so a probability does not depend on how common a
+    grade is.
     """
     n, top = len(grade), int(grade.max(initial=0))
-    row = np.repeat(np.arange(n), sizes)
-    names, at, seen = np.unique(names, return_inverse=True, return_counts=True)
-    common = seen >= LEAST_ROWS
-    kept = common[at]
-    at, value, row = (np.cumsum(common) - 1)[at[kept]], value[kept], row[kept]
-    names, dims = names[common], int(common.sum())
+    common = _common(names)
+    dims = len(common)
+    places, kept = [np.zeros(0, np.int32)], [np.zeros(0)]
+    for own, value in zip(names, values, strict=True):
+        at = np.searchsorted(common, own)
+        known = common[np.minimum(at, dims - 1)] == own if dims else np.zeros(len(own), bool)
+        places.append(at[known].astype(np.int32))
+        kept.append(value[known])
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(p) for p in places[1:]])
+    at, value = np.concatenate(places), np.concatenate(kept)
+    del places, kept
     # common features would otherwise dictate tiny steps for all others
     scale = 1 / np.sqrt(np.bincount(at, value**2, dims) / max(n, 1))
     value = value * scale[at]
-    share = np.array([(grade > k).mean() if n else 0.5 for k in range(top)])
-    cuts = -np.log(np.clip(share, 1e-4, 1 - 1e-4) / np.clip(1 - share, 1e-4, 1))
+    seen = np.bincount(grade, minlength=top + 1)
+    even = n / (np.count_nonzero(seen) or 1) / np.maximum(seen, 1)[grade]
+    cuts = np.array([np.log((k + 1) / (top - k)) for k in range(top)])
     w = ahead = np.zeros(dims)
     # a bound on the curvature: a quarter of the largest eigenvalue of the feature matrix's square
     probe = np.ones(dims)
@@ -77,7 +95,7 @@ def fit(
         slope = edge * (1 - edge)
         own = np.arange(n)
         likely = np.maximum(edge[own, grade] - edge[own, grade + 1], 1e-9)
-        gradient = (slope[own, grade] - slope[own, grade + 1]) / likely
+        gradient = even * (slope[own, grade] - slope[own, grade + 1]) / likely
         step = ahead + rate * np.bincount(at, gradient[row] * value, dims) / n
         new = np.sign(step) * np.maximum(np.abs(step) - rate * l1, 0)
         ahead_momentum = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
@@ -86,23 +104,23 @@ def fit(
             pull = np.where(grade == k, slope[:, k + 1] / likely, 0) - np.where(
                 grade == k + 1, slope[:, k + 1] / likely, 0
             )
-            cuts[k] += pull.mean() / max(slope[:, k + 1].mean(), 1e-3) * 0.5
+            cuts[k] += (even * pull).mean() / max((even * slope[:, k + 1]).mean(), 1e-3) * 0.5
         cuts = np.maximum.accumulate(cuts)
     used = np.flatnonzero(w)
-    return OrdinalModel(names[used], (w * scale)[used], cuts)
+    return OrdinalModel(common[used], (w * scale)[used], cuts)
 
 
 def fit_on_sample(
     docs: DataFrame, ratings: DataFrame, features: Features, sample: int, l1: float
 ) -> OrdinalModel:
-    """Fit on at most ``sample`` rated documents, chosen by a hash of their id.
+    """Fit on at most ``sample`` rated documents of each grade, chosen by a hash of their id.
 
     ``ratings`` has ``doc_id`` and an integer ``grade`` from 0; rows without
     either are left out. Only the features of the sample reach this process.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
-    chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most `sample` rows
+    chosen = top_n_per_group(rated, ["grade"], [F.xxhash64("doc_id"), F.col("doc_id")], sample).drop("rank")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `sample` rows a grade at most
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +137,7 @@ def fit_on_sample(
     rows = texts.mapInArrow(extract, "grade int, names binary, value binary").toArrow()
     names = [np.frombuffer(x.as_py(), np.uint64) for x in rows["names"]]
     value = [np.frombuffer(x.as_py(), np.float32) for x in rows["value"]]
-    return fit(
-        np.concatenate([np.zeros(0, np.uint64), *names]),
-        np.concatenate([np.zeros(0), *value]),
-        np.array([len(a) for a in names], int),
-        rows["grade"].to_numpy().astype(int),
-        l1,
-    )
+    return fit(names, value, rows["grade"].to_numpy().astype(int), l1)
 
 
 def graded(text: Column, model: OrdinalModel, features: Features) -> Column:

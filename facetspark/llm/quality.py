@@ -15,7 +15,7 @@ from facetspark.llm.ordinal import OrdinalModel, fit_on_sample, graded
 from facetspark.llm.words import word_hashes
 
 DIMS = 1 << 12
-SAMPLE = 10_000  # rated documents that the model is fitted on, at most
+SAMPLE = 2_500  # rated documents of each grade that the model is fitted on, at most
 _REPEATS = 10  # buckets for the share of repeated words
 
 # Capitals, small letters and digits count as one character each; other ASCII characters as themselves.

@@ -16,7 +16,7 @@ from facetspark.llm.ordinal import OrdinalModel, fit_on_sample, graded
 from facetspark.llm.words import LETTERS, word_hashes
 
 STEM = 5  # bytes at the start of a word
-SAMPLE = 10_000  # rated documents that the model is fitted on, at most
+SAMPLE = 2_500  # rated documents of each grade that the model is fitted on, at most
 
 
 def used_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -35,12 +35,12 @@ def severity(text: Column, model: OrdinalModel) -> Column:
     return graded(text, model, used_words)
 
 
-def is_toxic(text: Column, model: OrdinalModel, threshold: float = 0.2) -> Column:
+def is_toxic(text: Column, model: OrdinalModel, threshold: float = 0.45) -> Column:
     """Whether a grade above 0 is likelier than ``threshold``; never for texts without words."""
     return F.coalesce(F.get(severity(text, model)["tail"], 0) >= threshold, F.lit(False))
 
 
-def rate_severity(docs: DataFrame, model: OrdinalModel, threshold: float = 0.2) -> DataFrame:
+def rate_severity(docs: DataFrame, model: OrdinalModel, threshold: float = 0.45) -> DataFrame:
     """``doc_id, severity, toxic_probability, toxic`` of every document (``doc_id``, ``text``).
 
     A null or empty text gets the grade that the thresholds alone give. A model
