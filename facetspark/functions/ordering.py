@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetspark.tables import new_output_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -28,10 +30,16 @@ def top_n_per_group(
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
-    """Attach 0-based positions of a total order (ties must be broken by ``order``)."""
+    """Attach 0-based positions of a total order (ties must be broken by ``order``).
+
+    The sorted rows are written once to the shared folder, each with its partition
+    and its place in it. Sizes and positions both come from that table: sorting
+    twice could split the rows differently and repeat or skip positions.
+    """
     spark = df.sparkSession
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
+    path = new_output_dir(spark, "sorted")
+    df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    sorted_df = spark.read.parquet(path).withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
     counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"))
@@ -41,7 +49,6 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     ).select("_part", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
     # one row per partition: bounded by the partition count, safe to broadcast
     out = sorted_df.join(F.broadcast(offsets), "_part")
-    del spark
     return out.withColumn(pos_col, (F.col("_off") + F.col("_row")).cast("long")).drop(
         "_mid", "_part", "_row", "_off"
     )

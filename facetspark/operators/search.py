@@ -185,7 +185,7 @@ def resolve(clauses: DataFrame) -> DataFrame:
     has_wild = F.col("term").contains("*")
     kind = (
         F.when(~rel.isin(*RELATIONS), "error")
-        .when(is_star & rel.isin("=", "exact"), "all")
+        .when(is_star & ((rel == "=") | F.col("field").isNull()), "all")
         .when((rel == "=") & has_wild, "wildcard")
         .when(rel.isin("=", "exact"), "terms")
         .otherwise("range")
@@ -239,6 +239,18 @@ def _terms_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     return one.unionByName(g.select(*_CARRY, "rec_id", part.alias("part")))
 
 
+def records_with_prefix(index: SearchIndex, field: str, prefix: str) -> DataFrame:
+    """``rec_id`` of records with a term of ``field`` that starts with ``prefix``, taken literally."""
+    start = F.startswith(F.col("term"), F.lower(F.lit(prefix)))
+    return index.postings.filter((F.col("field") == field) & start).select("rec_id").distinct()
+
+
+def records_like(index: SearchIndex, field: str, pattern: str) -> DataFrame:
+    """``rec_id`` of records with a term of ``field`` like ``pattern``: ``*`` any characters, ``?`` exactly one."""
+    fits = F.like(F.col("term"), _like_pattern(F.lit(pattern)))
+    return index.postings.filter((F.col("field") == field) & fits).select("rec_id").distinct()
+
+
 def _wildcard_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     """Wildcards joined to dictionary terms on their literal prefix (up to 3 characters)."""
     w = cl.filter(F.col("kind") == "wildcard").select(
@@ -298,7 +310,7 @@ def clause_kind(relation: str | None, term: str) -> str:
     rel = relation or "="
     if rel not in RELATIONS:
         return "error"
-    if term == "*" and rel in ("=", "exact"):
+    if term == "*" and rel == "=":
         return "all"
     if rel == "=" and "*" in term:
         return "wildcard"

@@ -31,6 +31,8 @@ from facetspark.operators.search import (
     and_query,
     evaluate,
     literal_kinds,
+    records_like,
+    records_with_prefix,
     single_query,
 )
 from facetspark.operators.suggest import complete_prefix as complete
@@ -54,7 +56,13 @@ DEFAULT_SORT = [("sorted.dc:date", True), ("sorted.dc:title", False)]
 def _hits(
     cat: Catalog, clauses: DataFrame, fields: Sequence[str] | None, literal: Sequence[tuple] | None = None, **kw
 ) -> DataFrame:
-    """Evaluate a clause table; ``literal`` (the clause tuples) prunes unused branches."""
+    """Evaluate a clause table; ``literal`` (the clause tuples) prunes unused branches.
+
+    A bare word among them is searched in the configured fields.
+    """
+    if literal is not None and any(c[0] is None and c[2] != "*" for c in literal):
+        weights = kw.setdefault("field_boosts", field_weights(cat))
+        fields = None if fields is None else dict.fromkeys([*fields, *(f for f, _ in weights)])
     index = SearchIndex(cat.records, fields=tuple(fields) if fields is not None else None)
     if literal is not None:
         kw["kinds"] = literal_kinds(literal)
@@ -139,15 +147,13 @@ def match_exact(
 
 def match_prefix(spark: SparkSession, base_dir: str, field: str = "dc:title", prefix: str = "kem*") -> DataFrame:
     cat = Catalog(spark, base_dir)
-    p = prefix if prefix.endswith("*") else prefix + "*"
-    return _ids(_hits(cat, and_query(spark, [(field, "=", p)]), [field], [(field, "=", p)]))
+    index = SearchIndex(cat.records, fields=(field,))
+    return records_with_prefix(index, field, prefix.removesuffix("*"))
 
 
 def match_wildcard(spark: SparkSession, base_dir: str, field: str = "dc:title", pattern: str = "*ch?l") -> DataFrame:
     cat = Catalog(spark, base_dir)
-    if "*" not in pattern:
-        raise ValueError("a wildcard pattern needs at least one '*'")
-    return _ids(_hits(cat, and_query(spark, [(field, "=", pattern)]), [field], [(field, "=", pattern)]))
+    return records_like(SearchIndex(cat.records, fields=(field,)), field, pattern)
 
 
 def range_string(
