@@ -7,8 +7,8 @@ One analysis chain serves documents and queries alike:
    marks included, separates tokens. No Unicode normalisation happens first,
    so ``e`` followed by U+0301 inside a word splits that word.
 2. fold: lower-case per Unicode, then replace every precomposed Latin letter
-   carrying a diacritic by its base letter, plus a few letters that have no
-   decomposition (ø, ß, æ, œ).
+   carrying a diacritic or a stroke by its base letter, then write out ß, æ
+   and œ.
 
 Everything here is a built-in JVM expression (``regexp_extract_all``,
 ``lower``, ``translate``, ``replace``), so analysis stays inside whole-stage
@@ -29,9 +29,10 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # phrases and proximity never match across values.
 POSITION_GAP = 100
 
-# Letters without a canonical decomposition, folded as stated:
-# o-slash to o, sharp s to ss, ash to ae, ethel to oe.
-EXTRA_FOLDS_ONE = {"ø": "o"}
+# The one capital whose lower case is two characters.
+DOTTED_I = "İ"
+
+# Letters written out as two: sharp s to ss, ash to ae, ethel to oe.
 EXTRA_FOLDS_MANY = {"ß": "ss", "æ": "ae", "œ": "oe"}
 
 # Latin blocks that hold precomposed letters with diacritics:
@@ -40,26 +41,23 @@ _LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
 
 
 def _build_fold_table() -> tuple[str, str]:
-    """Derive the one-to-one folding table from Unicode decompositions.
+    """Derive the one-to-one folding table from Unicode letter names.
 
-    A lower-case letter folds to the ASCII letter left after removing the
-    combining marks of its canonical decomposition.
+    A small letter "X with ..." folds to the small letter X. Names cover the
+    letters with a stroke too, which have no decomposition.
     """
     src, dst = [], []
     for lo, hi in _LATIN_RANGES:
         for cp in range(lo, hi):
             ch = chr(cp)
-            if ch != ch.lower():
+            base, mark, _ = unicodedata.name(ch, "").partition(" WITH ")
+            if not mark or not base.startswith("LATIN SMALL LETTER "):
+                continue
+            try:
+                dst.append(unicodedata.lookup(base))
+            except KeyError:  # the letter exists with a mark only
                 continue
-            base = "".join(
-                c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c)
-            )
-            if len(base) == 1 and base != ch and "a" <= base <= "z":
-                src.append(ch)
-                dst.append(base)
-    for k, v in EXTRA_FOLDS_ONE.items():
-        src.append(k)
-        dst.append(v)
+            src.append(ch)
     return "".join(src), "".join(dst)
 
 
@@ -68,7 +66,7 @@ FOLD_FROM, FOLD_TO = _build_fold_table()
 
 def fold_python(token: str) -> str:
     """Pure-Python twin of :func:`fold`, for tests and small helpers."""
-    t = token.lower().translate(str.maketrans(FOLD_FROM, FOLD_TO))
+    t = token.replace(DOTTED_I, "i").lower().translate(str.maketrans(FOLD_FROM, FOLD_TO))
     for k, v in EXTRA_FOLDS_MANY.items():
         t = t.replace(k, v)
     return t
@@ -99,7 +97,7 @@ def tokenize(value: Column) -> Column:
 
 def fold(token: Column) -> Column:
     """Fold one token: lower-case, then strip diacritics of Latin letters."""
-    out = F.translate(F.lower(token), FOLD_FROM, FOLD_TO)
+    out = F.translate(F.lower(F.translate(token, DOTTED_I, "i")), FOLD_FROM, FOLD_TO)
     for k, v in EXTRA_FOLDS_MANY.items():
         out = F.replace(out, F.lit(k), F.lit(v))
     return out
@@ -153,7 +151,7 @@ def fold_sql(expr: str) -> str:
     """The fold chain as SQL text over ``expr`` (used by DuckDB checks)."""
     src = FOLD_FROM.replace("'", "''")
     dst = FOLD_TO.replace("'", "''")
-    out = f"translate(lower({expr}), '{src}', '{dst}')"
+    out = f"translate(lower(replace({expr}, '{DOTTED_I}', 'i')), '{src}', '{dst}')"
     for k, v in EXTRA_FOLDS_MANY.items():
         out = f"replace({out}, '{k}', '{v}')"
     return out

@@ -12,7 +12,7 @@ field first, so reading the add messages back gives the same values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 XML_SCHEMA = "field array<struct<_name:string,_VALUE:string>>, _corrupt_record string"
@@ -22,11 +22,15 @@ XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
+# A declaration, comments and processing instructions may stand before and after the document.
+_ASIDE = r"(?:<\?.*?\?>\s*|<!--.*?-->\s*)*"
+WHOLE_DOC = rf"(?s)^\s*{_ASIDE}<doc[\s>/].*(?:</doc\s*>|<doc[^>]*/>)\s*{_ASIDE}$"
+
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (parsed struct) and ``well_formed`` columns."""
     parsed = F.from_xml(F.col(body), XML_SCHEMA, XML_OPTIONS)
-    closed = F.col(body).rlike(r"(?s)^\s*<doc[\s>/].*(</doc>|<doc[^>]*/>)\s*$")
+    closed = F.col(body).rlike(WHOLE_DOC)
     ok = parsed["_corrupt_record"].isNull() & closed
     return df.withColumn("doc", parsed).withColumn("well_formed", F.coalesce(ok, F.lit(False)))
 
@@ -50,6 +54,13 @@ def read_xml_docs(uploads: DataFrame) -> DataFrame:
     return field_rows(parse_bodies(uploads))
 
 
+def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files of one ``<doc>`` each as field rows: ``file, seq, field, value``."""
+    files = spark.read.text(path, wholetext=True)
+    bodies = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+    return field_rows(parse_bodies(bodies), "file")
+
+
 def escape_xml(c: Column) -> Column:
     out = F.replace(c, F.lit("&"), F.lit("&amp;"))
     for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
