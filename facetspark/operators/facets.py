@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetspark.functions.analysis import analyze
-from facetspark.functions.ordering import ranked_top, top_n_per_group
+from facetspark.functions.ordering import global_positions, ranked_top, top_n_per_group
 
 SORT_ORDERS = ("count", "index", "value")
 
@@ -77,8 +77,9 @@ def facet_multi(
     """Several facets of one hit set in one aggregation: ``field, rank, value, count``.
 
     A field requested twice is answered once, by its first request. Values of
-    all requested fields are counted by one ``groupBy(field, value)``; limits
-    are applied per field with a window whose partial limit runs map-side.
+    all requested fields are counted by one ``groupBy(field, value)``. Fields with
+    a limit are cut to it before the shuffle; the values of the others are
+    numbered in one distributed sort.
     """
     seen: dict[str, tuple[int | None, str]] = {}
     for f, n, order in requests:
@@ -99,10 +100,19 @@ def facet_multi(
     )
     counts = counts.withColumn("_spec", spec[F.col("field")])
     by_count = F.when(F.col("_spec.o") == "count", F.col("count")).otherwise(F.lit(0))
-    w = Window.partitionBy("field").orderBy(by_count.desc(), F.col("value").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    kept = ranked.filter((F.col("_spec.n") == 0) | (F.col("rank") <= F.col("_spec.n")))
-    return kept.select("field", "rank", "value", F.col("count").cast("long"))
+    order = [by_count.desc(), F.col("value").asc()]
+    columns = ["field", F.col("rank").cast("int"), "value", F.col("count").cast("long")]
+    limits = [n for n, _ in seen.values()]
+    parts = []
+    if any(limits):
+        limited = top_n_per_group(counts.filter(F.col("_spec.n") > 0), ["field"], order, max(n or 0 for n in limits))
+        parts.append(limited.filter(F.col("rank") <= F.col("_spec.n")).select(*columns))
+    if not all(limits):
+        placed = global_positions(counts.filter(F.col("_spec.n") == 0), [F.col("field"), *order])
+        first = placed.groupBy("field").agg(F.min("pos").alias("first"))  # one row per requested field
+        ranked = placed.join(F.broadcast(first), "field").withColumn("rank", F.col("pos") - F.col("first") + 1)
+        parts.append(ranked.select(*columns))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def facet_pivot(

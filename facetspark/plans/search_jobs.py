@@ -39,6 +39,7 @@ from facetspark.operators.suggest import complete_prefix as complete
 from facetspark.operators.suggest import logged_prefixes, suggest_spelling as suggest
 from facetspark.plans.catalog import Catalog
 from facetspark.sources.changes import CURRENT_RECORDS_SQL
+from facetspark.tables import new_output_dir
 
 BOOK = "https://types.example.org/Book"
 DEFAULT_WORD = "kemlannad"
@@ -393,38 +394,59 @@ def page_hits(
 # ---------------------------------------------------------------- facets
 
 
+def _facet_hits(cat: Catalog, clauses: Sequence[tuple] | None) -> DataFrame | None:
+    """Ids of the records that a query finds, written once as several facets may read them.
+
+    None, for no query, stands for every current record.
+    """
+    if clauses is None:
+        return None
+    fields = [c[0] for c in clauses if c[0] is not None]
+    path = new_output_dir(cat.spark, "facet_hits")
+    _ids(_hits(cat, and_query(cat.spark, list(clauses)), fields, list(clauses))).write.parquet(path)
+    return cat.spark.read.parquet(path)
+
+
 def facet_by_count(
     spark: SparkSession, base_dir: str, field: str = "untokenized.rdf:type", n: int | None = 10,
     clauses: Sequence[tuple] | None = None,
 ) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    hits = None if clauses is None else _hits(cat, and_query(spark, list(clauses)), None, list(clauses))
-    return fc.facet(cat.records, hits, field, n, "count")
+    return fc.facet(cat.records, _facet_hits(cat, clauses), field, n, "count")
 
 
 def facet_by_term(
     spark: SparkSession, base_dir: str, field: str = "untokenized.dc:language", n: int | None = None,
-    order: str = "value",
+    order: str = "value", clauses: Sequence[tuple] | None = None,
 ) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return fc.facet(cat.records, None, field, n, order)
+    return fc.facet(cat.records, _facet_hits(cat, clauses), field, n, order)
 
 
-def facet_tokens(spark: SparkSession, base_dir: str, field: str = DEFAULT_FIELD, n: int = 20) -> DataFrame:
+def facet_tokens(
+    spark: SparkSession, base_dir: str, field: str = DEFAULT_FIELD, n: int = 20,
+    clauses: Sequence[tuple] | None = None,
+) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return fc.facet(cat.records, None, field, n, "count", tokens=True).select(
+    return fc.facet(cat.records, _facet_hits(cat, clauses), field, n, "count", tokens=True).select(
         "rank", F.col("value").alias("term"), "count"
     )
 
 
-def facet_multi(spark: SparkSession, base_dir: str, requests: Sequence[tuple] = tuple(DEFAULT_FACETS)) -> DataFrame:
+def facet_multi(
+    spark: SparkSession, base_dir: str, requests: Sequence[tuple] = tuple(DEFAULT_FACETS),
+    clauses: Sequence[tuple] | None = None,
+) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return fc.facet_multi(cat.records, None, requests)
+    return fc.facet_multi(cat.records, _facet_hits(cat, clauses), requests)
 
 
-def facet_pivot(spark: SparkSession, base_dir: str, levels: Sequence[tuple] = tuple(DEFAULT_PIVOT)) -> DataFrame:
+def facet_pivot(
+    spark: SparkSession, base_dir: str, levels: Sequence[tuple] = tuple(DEFAULT_PIVOT),
+    clauses: Sequence[tuple] | None = None,
+) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return fc.facet_pivot(cat.records, None, levels)
+    return fc.facet_pivot(cat.records, _facet_hits(cat, clauses), levels)
 
 
 def facet_tree(
@@ -432,9 +454,11 @@ def facet_tree(
     base_dir: str,
     flat: Sequence[tuple] = (DEFAULT_FACETS[0],),
     pivots: Sequence[Sequence[tuple]] = (tuple(DEFAULT_PIVOT),),
+    clauses: Sequence[tuple] | None = None,
 ) -> DataFrame:
     """``pos, fieldname, tree``: flat facets first (request order), then pivots, as JSON."""
     cat = Catalog(spark, base_dir)
+    hits = _facet_hits(cat, clauses)
     parts = []
     pos = 0
     seen: set[str] = set()
@@ -442,11 +466,11 @@ def facet_tree(
         if f in seen:
             continue
         seen.add(f)
-        t = fc.flat_tree_json(fc.facet(cat.records, None, f, n, order), f)
+        t = fc.flat_tree_json(fc.facet(cat.records, hits, f, n, order), f)
         parts.append(t.select(F.lit(pos).alias("pos"), F.lit(f).alias("fieldname"), "tree"))
         pos += 1
     for levels in pivots:
-        t = fc.pivot_tree_json(fc.facet_pivot(cat.records, None, levels), [f for f, _ in levels])
+        t = fc.pivot_tree_json(fc.facet_pivot(cat.records, hits, levels), [f for f, _ in levels])
         parts.append(t.select(F.lit(pos).alias("pos"), F.lit(levels[0][0]).alias("fieldname"), "tree"))
         pos += 1
     out = parts[0]
