@@ -40,11 +40,11 @@ def clause_label(c: Column) -> Column:
     return F.when(c["field"].isNull(), term).otherwise(qualified)
 
 
-def log_clauses(search_log: DataFrame) -> DataFrame:
-    """``request_id, pos, label``: filters first, then clauses, in array order."""
+def log_clauses(search_log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``request_id, pos, label`` and the columns ``carry``: filters first, then clauses, in array order."""
     allc = F.concat(F.coalesce("filters", F.array()), F.coalesce("clauses", F.array()))
-    x = search_log.select("request_id", F.posexplode(allc).alias("pos", "c"))
-    return x.select("request_id", F.col("pos").cast("int"), clause_label(F.col("c")).alias("label"))
+    x = search_log.select("request_id", *carry, F.posexplode(allc).alias("pos", "c"))
+    return x.select("request_id", F.col("pos").cast("int"), clause_label(F.col("c")).alias("label"), *carry)
 
 
 def log_requests(events: DataFrame) -> DataFrame:

@@ -346,7 +346,7 @@ def clause_matches(index: SearchIndex, resolved: DataFrame, kinds: Sequence[str]
 
 
 def add_universe_clauses(clauses: DataFrame) -> DataFrame:
-    """Give every group that holds only negated clauses a match-all clause."""
+    """Give every group that holds only negated clauses a match-all clause, with an id below 0."""
     groups = clauses.groupBy("qid", "grp").agg(
         F.max(~F.col("neg")).alias("has_pos"),
         F.first("scope").alias("scope"),
@@ -354,7 +354,7 @@ def add_universe_clauses(clauses: DataFrame) -> DataFrame:
     )
     extra = groups.filter(~F.col("has_pos")).select(
         "qid",
-        (F.lit(1_000_000) + F.col("grp")).cast("int").alias("cid"),
+        (-1 - F.col("grp")).cast("int").alias("cid"),
         "grp",
         F.lit(False).alias("neg"),
         "scope",
@@ -383,7 +383,7 @@ def evaluate(
     # clause ids are unique within a query and each belongs to one group, so
     # counts of matching rows are counts of distinct clauses
     pos_clause = ~F.col("neg")
-    real = F.col("cid") < F.lit(1_000_000)
+    real = F.col("cid") >= 0  # not added to an all-negative group
     need = base.groupBy("qid", "grp").agg(F.sum(F.when(pos_clause, 1).otherwise(0)).alias("need"))
     per_grp = m.groupBy("qid", "grp", "rec_id").agg(
         F.sum(F.when(pos_clause, 1).otherwise(0)).alias("npos"),

@@ -120,12 +120,14 @@ def search_log_statistics(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Clause-label counts per second bucket (written by day); top ``n`` labels per collection."""
     out = out_dir or new_output_dir(spark, "search_log_statistics")
     log = read_table(spark, base_dir, "search_log")
-    labels = ls.log_clauses(log).join(log.select("request_id", "collection", "ts"), "request_id")
+    labels = ls.log_clauses(log, carry=("collection", "ts"))
     seconds = labels.groupBy(
         "collection", F.date_trunc("second", F.col("ts")).alias("bucket"), "label"
     ).agg(F.count("*").alias("count"))
     path = os.path.join(out, "clause_counts")
-    seconds.withColumn("day", F.to_date("bucket")).write.mode("overwrite").partitionBy("day").parquet(path)
+    # days are gathered for writing, and a day too large for one task is split
+    by_day = seconds.withColumn("day", F.to_date("bucket")).hint("rebalance", "day")
+    by_day.write.mode("overwrite").partitionBy("day").parquet(path)
     back = spark.read.parquet(path)
     totals = back.groupBy("collection", "label").agg(F.sum("count").alias("count"))
     top = top_n_per_group(totals, ["collection"], [F.col("count").desc(), F.col("label").asc()], n)
