@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetspark.functions.ordering import top_n_per_group
+from facetspark.llm.sampling import sample_per_label
 
 DIMS = 1 << 12
 SAMPLE = 1_000  # labelled documents per language that the classifiers are fitted on, at most
@@ -104,7 +104,7 @@ def fit_language(docs: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     hash of their id, so a rare language counts like a common one.
     """
     labelled = docs.select("doc_id", "lang").dropna()
-    chosen = top_n_per_group(labelled, ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], per_language)
+    chosen = sample_per_label(labelled, "lang", per_language)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

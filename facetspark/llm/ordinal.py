@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetspark.functions.ordering import top_n_per_group
+from facetspark.llm.sampling import sample_per_label
 
 # Text to distinct features, each named by a 64-bit hash, and their values.
 Features = Callable[[str | None], tuple[np.ndarray, np.ndarray]]
@@ -119,7 +119,7 @@ def fit_on_sample(
     either are left out. Only the features of the sample reach this process.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
-    chosen = top_n_per_group(rated, ["grade"], [F.xxhash64("doc_id"), F.col("doc_id")], sample).drop("rank")
+    chosen = sample_per_label(rated, "grade", sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `sample` rows a grade at most
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import pytest
 from facetspark.llm import fingerprints, language, neighbours, ordinal, packing, quality, secret_scan, toxicity
 from facetspark.llm.bpe_codec import chunked_codec, encoding_digests
 from facetspark.llm.near_duplicates import near_duplicates, one_of_each
+from facetspark.llm.sampling import sample_per_label
 from facetspark.llm.token_counts import count_tokens
 from facetspark.llm.tokens import byte_level_encoder, default_folder
 from facetspark.tables import new_output_dir
@@ -201,3 +202,13 @@ def test_neighbours_find_most_of_the_nearest(spark):
     want = {(q, int(v)) for q in range(0, 600, 10) for v in np.argsort(-close[q])[:5]}
     assert len(want & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(want)
     assert all(abs(r.score - close[r.query_id, r.vec_id]) < 1e-12 for r in found)
+
+
+def test_samples_hold_the_rows_with_the_smallest_hashes_of_each_label(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(5_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, 1).otherwise(0).alias("grade"))
+    hashed = rows.withColumn("h", F.xxhash64("doc_id")).collect()
+    want = {r.doc_id for g in (0, 1) for r in sorted((r for r in hashed if r.grade == g), key=lambda r: r.h)[:300]}
+    got = [r.doc_id for r in sample_per_label(rows, "grade", 300).collect()]
+    assert len(got) == 400 and set(got) == want
