@@ -43,7 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of what is left in training sequences."""
+    """Place the tokens of what is left in training sequences; the ids stay with their places."""
     return packing.pack_documents(docs, os.path.join(default_folder(), "byte_bpe_50k.json"))
 
 

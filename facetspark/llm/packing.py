@@ -6,25 +6,27 @@ longest open length, the exact complement is looked up among single lengths,
 pairs and triples of lengths that are still available, and the combination is
 used as many times as its scarcest length allows. What no combination fills
 exactly goes to the best-fitting gap. The plan then meets the pieces again by
-their number within their length.
+their number within their length. Each piece is numbered where it is encoded, so
+its token ids are written once and never dealt out again.
 """
 
 from __future__ import annotations
 
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetspark.llm.tokens import byte_level_encoder
 from facetspark.tables import new_output_dir
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-SHARES = 64  # each length is numbered in so many independent shares
+PIECES = "doc_id long, piece int, start long, length long, ids binary, number long"
+SHARES = 4096  # tasks that encode and number pieces, at most; bounds the table of their counts
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -34,19 +36,22 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of each text; ``number`` counts those of one length within the task."""
     encode, end = byte_level_encoder(path), np.uint32(end_id).tobytes()
+    seen: Counter[int] = Counter()
     for batch in batches:
-        rows: tuple[list, ...] = ([], [], [], [], [])
+        rows: tuple[list, ...] = ([], [], [], [], [], [])
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids = encode(text.as_py()) + end
             for i, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
-                for column, value in zip(rows, (doc_id, i, start, length, crc), strict=True):
+                own = ids[4 * start : 4 * (start + length)]
+                for column, value in zip(rows, (doc_id, i, start, length, own, seen[length]), strict=True):
                     column.append(value)
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                seen[length] += 1
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(rows, kinds, strict=True)],
-            ["doc_id", "piece", "start", "length", "ids_crc32"],
+            ["doc_id", "piece", "start", "length", "ids", "number"],
         )
 
 
@@ -137,58 +142,53 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int,
     return out
 
 
-def _place(batches: Iterator[pa.RecordBatch], slots: dict, bases: dict) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        length = batch.column("length").to_numpy()
-        share, number = batch.column("share").to_numpy(), batch.column("number").to_numpy()
-        sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
-        for n in np.unique(length).tolist():
-            rows = np.flatnonzero(length == n)
-            at = bases[n][share[rows]] + number[rows]
-            first, to, start = slots[n]
-            k = np.searchsorted(first, at, "right") - 1
-            sequence[rows], offset[rows] = to[k] + at - first[k], start[k]
-        keep = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
-        yield pa.RecordBatch.from_arrays(
-            [*keep.columns, pa.array(sequence), pa.array(offset)],
-            [*keep.schema.names, "sequence_id", "offset"],
-        )
-
-
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """Cut documents (``doc_id``, ``text``) into pieces and place each in a sequence.
 
     A document is its token ids followed by ``end_id``; only one longer than
-    ``capacity`` is cut. Returns ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``. A null or empty text is the single token ``end_id``;
-    rows that repeat an id, or have none, are packed like all others. An empty
-    table gives no rows.
-
-    Texts are encoded once: the small table of pieces is written to the shared
-    folder, since both the histogram and the placing read it.
+    ``capacity`` is cut. Returns ``doc_id, piece, start, length, ids,
+    sequence_id, offset``, where ``ids`` are the piece's own token ids as packed
+    little-endian unsigned 32-bit integers: those of one ``sequence_id`` in order
+    of ``offset`` are the training sequence. A null or empty text is the single
+    token ``end_id``; rows that repeat an id, or have none, are packed like all
+    others. An empty table gives no rows.
+
+    Texts are encoded once: the pieces are written to the shared folder, since
+    both the histogram and the placing read them.
     """
     spark = docs.sparkSession
     path = new_output_dir(spark, "pieces")
     (
         docs.select(F.col("doc_id").cast("long"), "text")
+        .coalesce(SHARES)
         .mapInArrow(partial(_encode, path=vocabulary, end_id=end_id, capacity=capacity), PIECES)
-        .withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SHARES)).cast("int"))
+        .withColumn("share", F.spark_partition_id())
         .write.parquet(path)
     )
     pieces = spark.read.parquet(path)
     # at most capacity * SHARES rows, whatever the input
-    counted = pieces.groupBy("length", "share").count().collect()
-    sizes: dict[int, np.ndarray] = {}
-    for length, share, n in counted:
-        sizes.setdefault(length, np.zeros(SHARES, np.int64))[share] = n
+    counted = pieces.groupBy("length", "share").agg(F.count("*").alias("n")).toArrow()
+    length, share, n = (counted.column(c).to_numpy() for c in ("length", "share", "n"))
+    sizes = np.zeros((capacity + 1, int(share.max(initial=0)) + 1), np.int64)
+    sizes[length, share] = n
+    bases = np.cumsum(sizes, axis=1) - sizes  # number of the first piece of each length in each share
+    totals = sizes.sum(axis=1)
     slots: dict[int, list] = {}
-    for n, *rest in _slots(plan_sequences({n: int(s.sum()) for n, s in sizes.items()}, capacity)):
-        slots.setdefault(n, []).append(rest)
-    arrays = {n: tuple(np.array(c, np.int64) for c in list(zip(*s, strict=True))) for n, s in slots.items()}
-    arrays = {n: (first, sequence, offset) for n, (first, _, sequence, offset) in arrays.items()}
-    bases = {n: np.cumsum(s) - s for n, s in sizes.items()}
-    numbered = pieces.withColumn(
-        "number",
-        F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece")).cast("long") - 1,
-    )
-    return numbered.mapInArrow(partial(_place, slots=arrays, bases=bases), PIECES + ", sequence_id long, offset long")
+    for size, *rest in _slots(plan_sequences({int(i): int(totals[i]) for i in np.flatnonzero(totals)}, capacity)):
+        slots.setdefault(size, []).append(rest)
+    arrays = {size: np.array(s, np.int64).T for size, s in slots.items()}
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, share: pd.Series, number: pd.Series) -> pd.DataFrame:
+        lengths = length.to_numpy()
+        numbers = bases[lengths, share.to_numpy()] + number.to_numpy()
+        sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+        for size in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == size)
+            first, _, to, start = arrays[size]
+            k = np.searchsorted(first, numbers[rows], "right") - 1
+            sequence[rows], offset[rows] = to[k] + numbers[rows] - first[k], start[k]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    placed = pieces.withColumn("place", place("length", "share", "number"))
+    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")

@@ -1,4 +1,4 @@
-"""The operators applied to whole tables below one folder, each returning its full result."""
+"""The operators applied to whole tables below one folder; long ids and texts are given as digests."""
 
 from __future__ import annotations
 
@@ -34,9 +34,12 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    """Where each piece of each document lies in training sequences of 1024 tokens, with a checksum of its ids."""
     vocabulary = os.path.join(default_folder(), "byte_bpe_50k.json")
-    return packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary)
+    packed = packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -112,6 +112,16 @@ def test_sequences_are_gapless(spark):
     assert {r.doc_id for r in rows} == set(range(len(ODD)))
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(spark):
+    path = os.path.join(default_folder(), "byte_bpe_50k.json")
+    encode, found = byte_level_encoder(path), {}
+    rows = packing.pack_documents(documents(spark, ODD).repartition(3), path).collect()
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        assert len(r.ids) == 4 * r.length and r.start * 4 == len(found.get(r.doc_id, b""))
+        found[r.doc_id] = found.get(r.doc_id, b"") + r.ids
+    assert found == {i: encode(t) + np.uint32(2).tobytes() for i, t in enumerate(ODD)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_library(name):
     from tokenizers import Tokenizer
