@@ -47,12 +47,17 @@ class _Words(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
+    def _all_letters(self, word: str) -> bool:
+        """Whether the vocabulary sees letters alone: its normal form may turn one into a letter and a mark."""
+        normal = self.tokenizer.normalizer
+        return word.isalpha() and (normal.normalize_str(word) if normal else word).isalpha()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
         if "\n" in word:  # dropped and split at, like a space
             ids = b"".join([self[part] for part in word.split("\n")])
-        elif word[-1:] in (".", ",") and word[:-1].isalpha():  # letters and marks are never one token
+        elif word[-1:] in (".", ",") and self._all_letters(word[:-1]):  # letters and stops are never one token
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()

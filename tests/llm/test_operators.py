@@ -136,6 +136,16 @@ def test_ids_equal_those_of_the_library(name):
         assert encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
+def test_letters_that_gain_a_mark_are_joined_with_the_stop():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(default_folder(), "word_bpe_49k.json")
+    library, encode = Tokenizer.from_file(path), chunked_codec(path).encode
+    for word in ["HEPSİ", "İ", "\u0958", "a\u0958", "\ufb2a", "\ufb2aא", "ΣΑΣ", "é", "word"]:
+        for text in (word + ".", word + ",", f"a {word}. {word}, b"):
+            assert encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), text
+
+
 def test_counts_come_from_the_cache(spark):
     path = os.path.join(default_folder(), "byte_bpe_50k.json")
     cache = new_output_dir(spark, "counts")
