@@ -48,16 +48,23 @@ def trigrams(text: str | None) -> np.ndarray:
 
 
 def codewords(n: int, bits: int = BITS) -> np.ndarray:
-    """One row of +1 and -1 per language, chosen so that the closest two rows differ in many bits."""
+    """One row of +1 and -1 per language, chosen so that the closest two rows differ in many bits.
+
+    Each bit tells some languages apart, so two languages have opposite rows.
+    """
     rng = np.random.default_rng(17)
     width = max(bits, 2 * int(np.ceil(np.log2(max(n, 2)))) + 1)
     best, distance = np.ones((n, width)), -1
     for _ in range(200):
         code = rng.choice([-1.0, 1.0], (n, width))
+        if n > 1:
+            same = np.flatnonzero(np.abs(code.sum(0)) == n)
+            code[same % n, same] *= -1
         apart = (width - code @ code.T) / 2 + np.eye(n) * width
-        split = np.abs(code.sum(0)).max(initial=0) < n or n < 2  # each bit tells some languages apart
-        if apart.min(initial=width) > distance and split:
+        if apart.min(initial=width) > distance:
             best, distance = code, apart.min(initial=width)
+    if distance <= 0:
+        raise ValueError(f"no {width} bits found that tell {n} languages apart")
     return best
 
 

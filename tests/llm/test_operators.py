@@ -209,6 +209,20 @@ def test_languages_of_held_out_documents(spark):
     assert {found[i].lang_pred for i in (900, 901, 902)} == {language.UNDETERMINED}
 
 
+def test_two_languages_are_told_apart(spark):
+    words = {"aa": ["kala", "maja", "tuli"], "bb": ["brot", "wurst", "stern"]}
+    rnd = random.Random(7)
+    rows = [(i, " ".join(rnd.choices(words[k], k=12)), k) for i in range(200) for k in [rnd.choice("ab") * 2]]
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {(r.doc_id, r.lang_pred) for r in found.collect()} == {(i, k) for i, _, k in rows}
+
+
+def test_codewords_differ():
+    for n in range(2, 60):
+        code = language.codewords(n)
+        assert len(np.unique(code, axis=0)) == n and (np.abs(code.sum(0)) < n).all()
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     rnd = np.random.default_rng(8)
     x = rnd.standard_normal((600, 16))
