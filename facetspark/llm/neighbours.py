@@ -53,8 +53,12 @@ class Tables:
         slot = np.clip(slot, 0, self.slots - 1).reshape(len(unit), self.tables, self.projections)
         return slot @ self.slots ** np.arange(self.projections)
 
-    def visit(self, unit: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """``(row, table, buckets)`` with the buckets to visit, likeliest first."""
+    def visit(self, unit: np.ndarray, held: np.ndarray, least: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """``(row, table, buckets)`` with the buckets to visit, likeliest first.
+
+        ``held`` is the number of vectors by table and bucket. Visits go on until
+        ``least`` vectors are met, or all there are.
+        """
         lines, shift = self.lines(unit.shape[1])
         edges = (np.arange(1, self.slots) - self.slots // 2) * self.width
         spread = (1 - self.nearness**2) ** 0.5
@@ -69,7 +73,9 @@ class Tables:
                 for s in slots:  # the first projection is the lowest digit of the bucket
                     joint = np.multiply.outer(s, joint).ravel()
                 order = np.argsort(-joint, kind="stable")
-                yield row, table, order[: int(np.searchsorted(np.cumsum(joint[order]), self.success)) + 1]
+                likely = np.searchsorted(np.cumsum(joint[order]), self.success)
+                enough = np.searchsorted(np.cumsum(held[table][order]), least)
+                yield row, table, order[: int(max(likely, enough)) + 1]
 
 
 def _vectors(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -112,6 +118,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own
     id. Nulls, zero vectors and vectors with null or non-finite components take
     no part; equal scores go to the smaller id, and a repeated id counts once.
+    A query gets fewer than ``k`` rows only if there are no more other vectors.
     All vectors must have one length.
     """
 
@@ -136,7 +143,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
 
     placed = indexed.select("id", "vector").mapInArrow(place, "cell long, id long, vector array<double>")
     # one row per bucket, of which there is a fixed number
-    parts = {cell: -(-n // CELL) for cell, n in placed.groupBy("cell").count().collect()}
+    counts = dict(map(tuple, placed.groupBy("cell").count().collect()))
+    parts = {cell: -(-n // CELL) for cell, n in counts.items()}
+    held = np.array([counts.get(c, 0) for c in range(tables.tables * buckets)]).reshape(tables.tables, buckets)
     asked = usable(queries).dropDuplicates(["id"])
     shares = -(-asked.count() // CELL) or 1
 
@@ -145,7 +154,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
             if not batch.num_rows:
                 continue
             at, cells, part = [], [], []
-            for row, table, visited in tables.visit(_unit(_vectors(batch))):
+            # one more than wanted, as the query itself may be among them
+            for row, table, visited in tables.visit(_unit(_vectors(batch)), held, k + 1):
                 for cell in (visited + table * buckets).tolist():
                     for p in range(parts.get(cell, 0)):
                         at.append(row)

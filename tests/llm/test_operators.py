@@ -238,6 +238,15 @@ def test_neighbours_find_most_of_the_nearest(spark):
     assert all(abs(r.score - close[r.query_id, r.vec_id]) < 1e-12 for r in found)
 
 
+@pytest.mark.parametrize("n", [3, 6])
+def test_small_tables_give_all_neighbours(spark, n):
+    x = np.random.default_rng(n).standard_normal((n, 16))
+    x[1] = -x[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(a, b) for a in range(n) for b in range(n) if a != b]
+
+
 def test_samples_hold_the_rows_with_the_smallest_hashes_of_each_label(spark):
     from pyspark.sql import functions as F
 
