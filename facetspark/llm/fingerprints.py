@@ -1,9 +1,12 @@
 """Winnowed fingerprints of texts, in DataFrame functions alone.
 
-The words of a text, cut at spaces, are hashed in runs of ``GRAM``. Of every
-``WINDOW`` neighbouring hashes the smallest is kept, the rightmost of equal
-ones, together with its position. Any passage of ``GRAM + WINDOW - 1`` words
-that two texts share therefore leaves a common hash in both fingerprints.
+The characters of a text are hashed in runs of ``GRAM``, so that scripts without
+spaces are treated like any other. Of every ``WINDOW`` neighbouring hashes the
+smallest is kept, the rightmost of equal ones, together with its position. Any
+passage of ``GRAM + WINDOW - 1`` characters that two texts share therefore leaves
+a common hash in both fingerprints. A short text keeps all its hashes. As these
+include whatever a window would choose, a passage it shares with a longer text is
+found as well, and between short texts ``GRAM`` common characters are enough.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 3
-WINDOW = 8
+GRAM = 10
+WINDOW = 32  # a power of two
+SHORT = 2 * (GRAM + WINDOW)  # from here on, half of a text fills a window
 
 _LOW = (1 << 32) - 1  # positions count down from here, so that the smallest value is the rightmost
 
@@ -25,25 +29,31 @@ def _let(value: Column, body) -> Column:
 def fingerprint(text: Column) -> Column:
     """The kept hashes with their positions, each pair in one integer: hash above, position below.
 
-    A text with fewer words than a run has one hash of all its words; null is
+    A text with fewer characters than a run has one hash of all of them; null is
     taken as empty. Equal texts have equal fingerprints.
     """
 
-    def grams(words: Column) -> Column:
-        last = F.greatest(F.size(words) - GRAM + 1, F.lit(1))
+    def grams(chars: Column) -> Column:  # four bytes each, so that a run is found without reading what precedes it
+        last = F.greatest((F.length(chars) / 4).cast("int") - GRAM + 1, F.lit(1))
 
         def hashed(i: Column) -> Column:
-            h = F.xxhash64(F.slice(words, i, GRAM)).bitwiseAND(F.lit((1 << 31) - 1))
+            h = F.xxhash64(F.substring(chars, i * 4 - 3, F.lit(4 * GRAM))).bitwiseAND(F.lit((1 << 31) - 1))
             return F.shiftleft(h, 32).bitwiseOR(F.lit(_LOW) - i)
 
         return F.transform(F.sequence(F.lit(1), last), hashed)
 
-    def winnow(hashes: Column) -> Column:
-        last = F.greatest(F.size(hashes) - WINDOW + 1, F.lit(1))
-        kept = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_min(F.slice(hashes, i, WINDOW)))
-        return F.array_distinct(kept)
+    def smallest(values: Column, width: int = 1) -> Column:
+        """The smallest of each window, from those of windows half as wide."""
+        if width == WINDOW:
+            return F.array_distinct(values)
+        n = F.greatest(F.size(values) - width, F.lit(0))
+        pairs = F.zip_with(F.slice(values, 1, n), F.slice(values, 1 + width, n), lambda a, b: F.least(a, b))
+        return _let(pairs, lambda v: smallest(v, 2 * width))
 
-    return _let(_let(F.split(F.coalesce(text, F.lit("")), " "), grams), winnow)
+    def winnow(values: Column) -> Column:
+        return F.when(F.size(values) <= SHORT - GRAM, values).otherwise(smallest(values))
+
+    return _let(_let(F.encode(F.coalesce(text, F.lit("")), "UTF-32"), grams), winnow)
 
 
 def hashes(prints: Column) -> Column:
@@ -52,7 +62,7 @@ def hashes(prints: Column) -> Column:
 
 
 def positions(prints: Column) -> Column:
-    """``hash`` and 0-based word ``position`` of each part of a fingerprint, to locate a match."""
+    """``hash`` and 0-based character ``position`` of each part of a fingerprint, to locate a match."""
     return F.transform(
         prints,
         lambda p: F.struct(

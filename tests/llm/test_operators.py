@@ -61,19 +61,18 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_winnowing_keeps_the_rightmost_smallest_hash(spark):
     rnd = random.Random(5)
-    docs = documents(spark, [" ".join(rnd.choice("abc") for _ in range(rnd.randint(1, 40))) for _ in range(60)])
+    docs = documents(spark, ["".join(rnd.choice("ab é漢😀") for _ in range(rnd.randint(0, 300))) for _ in range(60)])
     from pyspark.sql import functions as F
 
-    words = F.split("text", " ")
     grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
-        lambda i: F.xxhash64(F.slice(words, i, 3)).bitwiseAND(F.lit(2**31 - 1)),
+        F.sequence(F.lit(1), F.greatest(F.char_length("text") - 9, F.lit(1))),
+        lambda i: F.xxhash64(F.encode(F.substring("text", i, F.lit(10)), "UTF-32")).bitwiseAND(F.lit(2**31 - 1)),
     )
     found = fingerprints.positions(fingerprints.fingerprint(F.col("text")))
     for row in docs.select(grams.alias("g"), found.alias("p")).collect():
-        want = set()
-        for s in range(max(1, len(row.g) - 7)):
-            window = row.g[s : s + 8]
+        want, width = set(), 32 if len(row.g) > 74 else 1  # short texts keep every hash
+        for s in range(len(row.g) - width + 1):
+            window = row.g[s : s + width]
             want.add((min(window), s + max(k for k, h in enumerate(window) if h == min(window))))
         assert {(p.hash, p.position) for p in row.p} == want
 
@@ -88,6 +87,16 @@ def test_edited_texts_take_the_start_of_the_next_document(spark):
     assert rows[8].near_next == 1.0 and rows[8].fingerprint == rows[9].fingerprint
 
 
+def test_half_edited_texts_stay_alike_without_spaces_and_when_short(spark):
+    rnd = random.Random(9)
+    letters = ["".join(map(chr, range(0x4E00, 0x5E00))), "".join(map(chr, range(0xE01, 0xE2F))), "abcdefghijklmnop"]
+    texts = ["".join(rnd.choices(letters[i % 3], k=n)) for i, n in enumerate([20, 25, 40, 83, 84, 85, 90, 300, 2000] * 3)]
+    texts += ["one\tword\nper\tline\n" * 9, "just four short words", "a few more words here, then a stop."]
+    rows = fingerprints.compare_with_edits(documents(spark, texts)).collect()
+    assert all(r.near_edited > 0 for r in rows), [r.doc_id for r in rows if not r.near_edited]
+    assert all(r.near_next == 0 for r in rows)
+
+
 def test_plans_use_every_piece_once():
     for seed in range(10):
         rnd = random.Random(seed)
