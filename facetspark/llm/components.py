@@ -48,3 +48,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
     stars = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return stars.union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def name_components(documents: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` from each document's set (``doc_id, id, n``) and the sets' components.
+
+    ``component_id`` is the smallest ``doc_id`` of the component; an empty set is alone.
+    """
+    listed = documents.join(components, "id", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component")
+    )
+    smallest = listed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return listed.join(smallest, "component", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    )

@@ -16,6 +16,7 @@ from facetspark.llm import (
     packing,
     quality,
     secret_scan,
+    sketch_duplicates,
     token_counts,
     toxicity,
 )
@@ -83,3 +84,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
     model = toxicity.fit_severity(docs, labels.select("doc_id", F.col("toxic").alias("grade")))
     return toxicity.rate_severity(docs, model)
+
+
+def sketched_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents use nearly the same pairs of words, and the one to keep of each group."""
+    return sketch_duplicates.similar_documents(read_table(spark, base_dir, "documents"))
