@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetspark.llm.components import connected_components
+from facetspark.llm.components import connected_components, name_components
+from facetspark.llm.overlaps import as_links, links_inside, overlaps
 from facetspark.llm.words import mix, shingle_set
 from facetspark.tables import new_output_dir
 
@@ -39,7 +40,8 @@ QUERIES = 1024  # sets compared with one group in one call, about
 PASSES = 2
 NO_ID = -1
 
-_TOKEN_BYTES = 6  # of a hash, beside its bucket
+_TOKEN_BYTES = 5  # of a hash, beside its bucket
+SLICE = 1 << 22  # characters of text that are hashed together, about
 
 
 def _pack(tokens: np.ndarray) -> bytes:
@@ -70,12 +72,21 @@ def may_differ(n: np.ndarray, percent: int) -> np.ndarray:
     return n - (percent * n + 99) // 100
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE`` characters, so that memory does not grow with the texts."""
+    for batch in batches:
+        sizes = np.array([len(t.as_py() or "") for t in batch.column("text")], np.int64)
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE)) + 1
+        for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(sizes)], strict=True):
+            yield batch.slice(a, b - a)
+
+
 _DEALT = "bucket int, doc_ids binary, sets binary, sizes binary, counts binary, tokens binary"
 
 
 def _deal(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """For each batch one row per bucket of shingles, and one row with its documents."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         found = [shingle_set(text.as_py(), width) for text in batch.column("text")]
         size = np.array([len(s) for s in found], np.int32)
         # a set is known by the sum of its hashes, spread again
@@ -173,21 +184,6 @@ def _mark_prefix(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({n: pa.array(c, k) for (n, c), k in zip(rows.items(), kinds, strict=True)})
 
 
-def _overlaps(members: list[np.ndarray], queries: list[np.ndarray]) -> np.ndarray:
-    """Common shingles of every query with every member, by one lookup in the members' sorted shingles."""
-    tokens = np.concatenate(members)
-    owner = np.repeat(np.arange(len(members)), [len(m) for m in members])
-    order = np.argsort(tokens, kind="stable")
-    tokens, owner = tokens[order], owner[order]
-    out = np.zeros((len(queries), len(members)), np.int64)
-    for i, q in enumerate(queries):
-        low, high = np.searchsorted(tokens, q, "left"), np.searchsorted(tokens, q, "right")
-        n = high - low
-        at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        out[i] = np.bincount(owner[at], minlength=len(members))
-    return out
-
-
 def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     tokens = [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
     return table.column("id").to_numpy(), table.column("size").to_numpy().astype(np.int64), tokens
@@ -196,17 +192,7 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 def _links_inside(table: pa.Table, percent: int) -> pa.Table:
     """Each set of a group with its first linked set, comparing all of the group."""
     ids, sizes, tokens = _sets(table)
-    common = _overlaps(tokens, tokens)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    a, b = np.nonzero(np.triu(linked, 1))
-    # links that add nothing to what earlier ones connect are left out
-    root = np.arange(len(ids))
-    kept = []
-    for k, (i, j) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-        if root[i] != root[j]:
-            root[root == root[j]] = root[i]
-            kept.append(k)
-    return pa.table({"a": pa.array(ids[a[kept]], pa.int64()), "b": pa.array(ids[b[kept]], pa.int64())})
+    return links_inside(ids, sizes, overlaps(tokens, tokens), percent)
 
 
 def _links_across(members: pa.Table, queries: pa.Table, percent: int) -> pa.Table:
@@ -218,7 +204,7 @@ def _links_across(members: pa.Table, queries: pa.Table, percent: int) -> pa.Tabl
         union = np.unique(np.concatenate(tokens))
         within = np.array([np.isin(t, union, assume_unique=True).sum() for t in asked_tokens])
         at = np.flatnonzero(100 * within >= percent * asked_sizes)
-        common = _overlaps(tokens, [asked_tokens[i] for i in at])
+        common = overlaps(tokens, [asked_tokens[i] for i in at])
         linked = 100 * common >= percent * (asked_sizes[at][:, None] + sizes - common)
         component = members.column("component").to_numpy()
         for i, row in zip(at, linked, strict=True):
@@ -226,7 +212,7 @@ def _links_across(members: pa.Table, queries: pa.Table, percent: int) -> pa.Tabl
             one_each = partner[np.unique(component[partner], return_index=True)[1]]
             links[0].extend([int(asked[i])] * len(one_each))
             links[1].extend(ids[one_each].tolist())
-    return pa.table({"a": pa.array(links[0], pa.int64()), "b": pa.array(links[1], pa.int64())})
+    return as_links(*links)
 
 
 def _grouped(sets: DataFrame, key: str) -> DataFrame:
@@ -260,21 +246,27 @@ def _links_by_matrix(sets: DataFrame, components: DataFrame, percent: int) -> Da
         for batch in batches:
             prefix = [np.frombuffer(p, np.int64) for p in batch.column("prefix").to_pylist()]
             at = np.repeat(np.arange(len(prefix)), [len(p) for p in prefix])
-            rest = batch.select(["id", "group", "part", "rank"]).take(pa.array(at))
+            rest = batch.select(["id", "size", "group", "rank"]).take(pa.array(at))
             token = pa.array(np.concatenate([np.zeros(0, np.int64), *prefix]))
             yield pa.RecordBatch.from_arrays([token, *rest.columns], ["token", *rest.schema.names])
 
-    schema = "token long, id long, group long, part long, rank struct<n: long, c: long>"
-    held = known.select("id", "group", "part", "rank", "prefix").mapInArrow(explode, schema)
+    schema = "token long, id long, size int, group long, rank struct<n: long, c: long>"
+    held = known.select("id", "size", "group", "rank", "prefix").mapInArrow(explode, schema)
     several = held.groupBy("token").agg(F.min("rank").alias("_low"), F.max("rank").alias("_high"))
     several = several.filter("_low < _high").select("token")
-    matrix = held.join(several, "token", "left_semi").groupBy("token", "group", "part").agg(F.max("rank").alias("top"))
+    matrix = held.join(several, "token", "left_semi").groupBy("token", "group").agg(F.max("rank").alias("top"))
+    # a shingle leads to a group once, however many parts of it hold the shingle
+    led = held.select("token", "id", "size", "rank").join(matrix, "token").filter(F.col("rank") < F.col("top"))
+    parts = known.groupBy("group", "part").agg(
+        F.max("rank").alias("top"), F.min("size").alias("least"), F.max("size").alias("most")
+    )
+    near = (100 * F.col("size") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("size"))
     asks = (
-        held.select("token", "id", "rank")
-        .join(matrix, "token")
-        .filter(F.col("rank") < F.col("top"))
-        .select("id", "group", "part")
+        led.select("id", "size", "rank", "group")
         .distinct()
+        .join(parts, "group")
+        .filter((F.col("rank") < F.col("top")) & near)
+        .select("id", "group", "part")
     )
     loads = asks.groupBy("group", "part").agg(F.ceil(F.count("*") / QUERIES).alias("shares"))
     queries = (
@@ -342,24 +334,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         shared.filter("documents")
         .select("doc_ids", "sets", "sizes")
         .mapInArrow(unpack, "doc_id long, id long, n int")
-        .join(components, "id", "left")
-        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
-    )
-    smallest = listed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return listed.join(smallest, "component", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+    return name_components(listed, components)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names their component; all columns stay.
+    """The row of ``docs`` with the smallest ``doc_id`` of each component; all columns stay.
 
-    Of rows that repeat both id and text one is left.
+    A null id counts as ``NO_ID``. Rows that share an id are told apart by their
+    text; of rows that repeat both id and text one is left.
     """
-    found = near_duplicates(docs).filter(F.col("component_id") == F.col("doc_id"))
-    named = found.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(named, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == named["_kept"], "left_semi").dropDuplicates(
-        ["doc_id", "text"]
-    )
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = docs.select(row.alias("_row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"))
+    first = found.join(ids.distinct(), "_row").groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first"))
+    kept = docs.withColumn("_row", row).join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi")
+    return kept.dropDuplicates(["_row", "doc_id", "text"]).drop("_row")

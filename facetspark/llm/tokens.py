@@ -15,7 +15,8 @@ from functools import lru_cache
 
 import regex
 
-CACHE_PIECES = 1_000_000  # bounds the memory of one worker; past it the cache starts anew
+CACHE_BYTES = 32 << 20  # bounds the memory of one worker; past it the cache starts anew
+ENTRY_BYTES = 160  # of a piece beside its characters and ids, about
 
 # A space between two other characters.
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
@@ -45,13 +46,17 @@ class _Pieces(dict):
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.held = 0
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _Unsafe
-        if len(self) >= CACHE_PIECES:
+        ids = array("I", self.encode(" " + piece)).tobytes()
+        self.held += ENTRY_BYTES + len(piece) + len(ids)
+        if self.held > CACHE_BYTES:
             self.clear()
-        ids = self[piece] = array("I", self.encode(" " + piece)).tobytes()
+            self.held = 0
+        self[piece] = ids
         return ids
 
 

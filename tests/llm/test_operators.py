@@ -264,3 +264,11 @@ def test_samples_hold_the_rows_with_the_smallest_hashes_of_each_label(spark):
     want = {r.doc_id for g in (0, 1) for r in sorted((r for r in hashed if r.grade == g), key=lambda r: r.h)[:300]}
     got = [r.doc_id for r in sample_per_label(rows, "grade", 300).collect()]
     assert len(got) == 400 and set(got) == want
+
+
+def test_one_of_each_tells_rows_apart_without_ids(spark):
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, words), (None, words + " more"), (None, words + " more"), (4, "else"), (4, words + " and more"), (4, None)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = [words in (r.text or "") for r in kept]
+    assert sum(groups) == 1 and len(kept) == 3
