@@ -166,40 +166,38 @@ def incremental_index_update(
 
 
 def load_xml_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse XML uploads, quarantine broken ones, upsert parsed records by the id inside.
+    """Parse XML uploads, quarantine broken ones, upsert parsed records by the id inside."""
+    return load_records(read_table(spark, base_dir, "xml_uploads"), _out(spark, out_dir, "load_xml_uploads"))
+
+
+def load_records(uploads: DataFrame, out: str) -> DataFrame:
+    """Records from ``upload_id, collection, received_ts, body``, written below ``out``.
 
     Writes ``quarantine/`` (upload_id, reason), ``field_rows/`` and
     ``records/``. Per key the upload with the latest ``received_ts`` wins,
     ties to the higher ``upload_id``, and replaces the whole record.
     """
-    out = _out(spark, out_dir, "load_xml_uploads")
-    uploads = read_table(spark, base_dir, "xml_uploads")
-    parsed = xmlsrc.parse_bodies(uploads)
-    rows = xmlsrc.field_rows(parsed)
-    ids = rows.filter(F.col("field") == "__id__").groupBy("upload_id").agg(
-        F.min_by("value", "seq").alias("key")
-    )
-    meta = parsed.select("upload_id", "collection", "received_ts", "well_formed").join(
-        ids, "upload_id", "left"
-    )
-    reason = (
-        F.when(~F.col("well_formed"), F.lit("not_well_formed"))
-        .when(F.col("key").isNull() | (F.col("key") == ""), F.lit("missing_id"))
+    spark = uploads.sparkSession
+    path = os.path.join(out, "parsed")
+    parsed = xmlsrc.parse_bodies(uploads).select("upload_id", "collection", "received_ts", "well_formed", "doc")
+    parsed.write.mode("overwrite").parquet(path)
+    parsed = spark.read.parquet(path)
+    xmlsrc.field_rows(parsed).write.mode("overwrite").parquet(os.path.join(out, "field_rows"))
+    keys = F.filter("doc", lambda f: f["name"] == "__id__")
+    parsed = parsed.withColumn("key", F.get(keys, 0)["value"])
+    reason = F.when(~F.col("well_formed"), "not_well_formed").when(F.coalesce("key", F.lit("")) == "", "missing_id")
+    parsed = parsed.withColumn("reason", reason)
+    aside = parsed.filter("reason is not null").select("upload_id", "reason")
+    aside.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    good = parsed.filter("reason is null")
+    latest = good.groupBy("key").agg(F.max(F.struct("received_ts", "upload_id")).alias("w")).select("w.upload_id")
+    rows = good.join(latest, "upload_id", "left_semi").select(
+        F.col("key").alias("rec_id"), "upload_id", "collection", F.posexplode("doc").alias("seq", "f")
     )
-    meta = meta.withColumn("reason", reason)
-    meta.filter(F.col("reason").isNotNull()).select("upload_id", "reason").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "quarantine"))
-    rows.write.mode("overwrite").parquet(os.path.join(out, "field_rows"))
-    good = meta.filter(F.col("reason").isNull())
-    win = good.groupBy("key").agg(
-        F.max(F.struct("received_ts", "upload_id", "collection")).alias("w")
-    ).select(F.col("key").alias("rec_id"), "w.upload_id", "w.collection")
-    frows = spark.read.parquet(os.path.join(out, "field_rows")).filter(F.col("field") != "__id__")
-    recs = frows.join(win, "upload_id").groupBy("rec_id", "field").agg(
+    recs = rows.filter("f.name <> '__id__'").groupBy("rec_id", F.col("f.name").alias("field")).agg(
         F.first("upload_id").alias("upload_id"),
         F.first("collection").alias("collection"),
-        F.array_sort(F.collect_list(F.struct("seq", "value"))).alias("sv"),
+        F.array_sort(F.collect_list(F.struct("seq", "f.value"))).alias("sv"),
     )
     recs = recs.select(
         "rec_id", "upload_id", "collection", "field", F.transform("sv", lambda x: x["value"]).alias("vals")
@@ -209,6 +207,20 @@ def load_xml_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return back.select("rec_id", "upload_id", "collection", "field", "vals")
 
 
+def index_record_files(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
+    """Load the XML record files below ``files`` and index the terms of the latest version of each record.
+
+    Writes what :func:`load_records` does, and ``dictionary/``, which it returns:
+    ``collection, field, term, df``. The result depends on the records alone, not
+    on how they are spread over files.
+    """
+    out = _out(spark, out_dir, "index_record_files")
+    records = load_records(xmlsrc.read_record_files(spark, files), out)
+    path = os.path.join(out, "dictionary")
+    write_sorted(term_dictionary(build_postings(records)), path, ["field", "term", "collection"])
+    return spark.read.parquet(path).select("collection", "field", "term", "df")
+
+
 def write_xml_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current records as ``<doc>`` add messages and deleted ids as delete messages.
 

@@ -1,10 +1,14 @@
 """XML records in and out.
 
-Input bodies are one ``<doc>`` of ``<field name="...">value</field>``
-elements. They are parsed with Spark's built-in ``from_xml`` (a JVM StAX
-parser), one body per row, with an explicit schema so nothing is inferred.
-Entities and character references are decoded, white space is kept and an
-empty element is the empty string.
+Input bodies are one ``<doc>`` of ``<field name="...">value</field>`` elements. An
+XML parser reads each body as a whole, so a body is either well-formed or gives
+nothing: values keep their white space, entities, character references and CDATA
+are decoded, comments are left out, and a declaration or document type may come
+first. An empty element is the empty string.
+
+Record files hold many records. Two control characters that no XML document may
+contain separate the records and their parts, so a body can hold line breaks, and a
+broken one cannot reach into the next. Spark splits such files anywhere.
 
 Output messages escape ``& < > " '`` in names and values, and put the id
 field first, so reading the add messages back gives the same values.
@@ -12,41 +16,60 @@ field first, so reading the add messages back gives the same values.
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-XML_SCHEMA = "field array<struct<_name:string,_VALUE:string>>, _corrupt_record string"
-XML_OPTIONS = {
-    "ignoreSurroundingSpaces": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
+RECORD_END, PART_END = "\x1e", "\x1f"
+
+FIELDS = "array<struct<name: string, value: string>>"
+_FIELDS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
+
 
-# A declaration, comments and processing instructions may stand before and after the document.
-_ASIDE = r"(?:<\?.*?\?>\s*|<!--.*?-->\s*)*"
-WHOLE_DOC = rf"(?s)^\s*{_ASIDE}<doc[\s>/].*(?:</doc\s*>|<doc[^>]*/>)\s*{_ASIDE}$"
+def read_fields(body: str | None) -> list[dict[str, str | None]] | None:
+    """``name`` and ``value`` of each field element of a body; None if it is not one well-formed ``<doc>``."""
+    fields: list[dict[str, str | None]] = []
+    path: list[str] = []
+    text: list[str] = []
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        path.append(tag)
+        if path == ["doc", "field"]:
+            text.clear()
+            fields.append({"name": attributes.get("name"), "value": ""})
+
+    def end(tag: str) -> None:
+        if path == ["doc", "field"]:
+            fields[-1]["value"] = "".join(text)
+        path.pop()
+        if not path and tag != "doc":
+            raise ValueError(tag)
+
+    parser = expat.ParserCreate("utf-8")
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text.append
+    try:
+        parser.Parse((body or "").encode("utf-8"), True)
+    except (expat.ExpatError, ValueError):
+        return None
+    return fields
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (parsed struct) and ``well_formed`` columns."""
-    parsed = F.from_xml(F.col(body), XML_SCHEMA, XML_OPTIONS)
-    closed = F.col(body).rlike(WHOLE_DOC)
-    ok = parsed["_corrupt_record"].isNull() & closed
-    return df.withColumn("doc", parsed).withColumn("well_formed", F.coalesce(ok, F.lit(False)))
+    """Add ``doc`` (the fields of a well-formed body, else null) and ``well_formed``."""
+
+    @F.arrow_udf(FIELDS)
+    def fields(bodies: pa.Array) -> pa.Array:
+        return pa.array([read_fields(b.as_py()) for b in bodies], _FIELDS)
+
+    return df.withColumn("doc", fields(F.col(body))).withColumn("well_formed", F.col("doc").isNotNull())
 
 
 def field_rows(parsed: DataFrame, key: str = "upload_id") -> DataFrame:
     """``key, seq, field, value`` for every field element of well-formed bodies."""
-    good = parsed.filter(F.col("well_formed"))
-    rows = good.select(
-        F.col(key), F.posexplode(F.coalesce(F.col("doc.field"), F.array())).alias("seq", "f")
-    )
-    return rows.select(
-        F.col(key),
-        F.col("seq").cast("int").alias("seq"),
-        F.col("f._name").alias("field"),
-        F.coalesce(F.col("f._VALUE"), F.lit("")).alias("value"),
-    )
+    rows = parsed.select(F.col(key), F.posexplode("doc").alias("seq", "f"))
+    return rows.select(F.col(key), F.col("seq").cast("int").alias("seq"), F.col("f.name").alias("field"), "f.value")
 
 
 def read_xml_docs(uploads: DataFrame) -> DataFrame:
@@ -61,6 +84,25 @@ def read_xml_files(spark: SparkSession, path: str) -> DataFrame:
     return field_rows(parse_bodies(bodies), "file")
 
 
+def write_record_files(records: DataFrame, path: str) -> None:
+    """Write ``upload_id, collection, received_ts, body`` as record files below ``path``."""
+    parts = F.col("upload_id"), F.col("collection"), F.unix_micros("received_ts"), F.col("body")
+    line = F.concat_ws(PART_END, *(p.cast("string") for p in parts))
+    records.select(line).write.option("lineSep", RECORD_END).text(path)
+
+
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files below ``path``, as :func:`write_record_files` takes them."""
+    lines = spark.read.option("lineSep", RECORD_END).text(path)
+    part = F.split("value", PART_END, 4)
+    return lines.select(
+        F.get(part, 0).try_cast("long").alias("upload_id"),
+        F.get(part, 1).alias("collection"),
+        F.timestamp_micros(F.get(part, 2).try_cast("long")).alias("received_ts"),
+        F.get(part, 3).alias("body"),
+    )
+
+
 def escape_xml(c: Column) -> Column:
     out = F.replace(c, F.lit("&"), F.lit("&amp;"))
     for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
