@@ -6,6 +6,8 @@
 * :func:`global_positions` - 0-based positions in a total order over the whole
   table without a single-partition window: a range-partitioned sort, a row
   number inside each partition and a small table of per-partition offsets.
+* :func:`last_before` and :func:`running_count` - what came before each row in
+  a total order, with no window that has to hold a whole group.
 * :func:`ranked_top` - the first ``n`` rows of a total order with 1-based
   ranks; unlimited when ``n`` is None or 0.
 """
@@ -29,29 +31,53 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= F.lit(int(n)))
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
-    """Attach 0-based positions of a total order (ties must be broken by ``order``).
+def sorted_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows in a total order, each with its partition (``_part``) and place in it (``_row``).
 
-    The sorted rows are written once to the shared folder, each with its partition
-    and its place in it. Sizes and positions both come from that table: sorting
-    twice could split the rows differently and repeat or skip positions.
+    They are written once to the shared folder, and all that follows reads that
+    table: sorting twice could split the rows differently.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, "sorted")
     df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
-    sorted_df = spark.read.parquet(path).withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
-        "_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    )
-    counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_off",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    # one row per partition: bounded by the partition count, safe to broadcast
-    out = sorted_df.join(F.broadcast(offsets), "_part")
-    return out.withColumn(pos_col, (F.col("_off") + F.col("_row")).cast("long")).drop(
-        "_mid", "_part", "_row", "_off"
-    )
+    place = {"_part": F.shiftright("_mid", _ROW_BITS), "_row": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))}
+    return spark.read.parquet(path).withColumns(place).drop("_mid")
+
+
+def _running_total(rows: DataFrame, value: Column) -> DataFrame:
+    """Per partition of sorted rows the total of ``value`` before it: one row each, safe to broadcast."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    return F.broadcast(sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off")))
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
+    """Attach 0-based positions of a total order (ties must be broken by ``order``)."""
+    rows = sorted_rows(df, order)
+    out = rows.join(_running_total(rows, F.lit(1)), "_part")
+    return out.withColumn(pos_col, (F.col("_off") + F.col("_row")).cast("long")).drop("_part", "_row", "_off")
+
+
+def running_count(rows: DataFrame, flag: str, name: str) -> DataFrame:
+    """Attach how many of the :func:`sorted_rows` up to each one, itself included, have ``flag`` set."""
+    one = F.col(flag).cast("long")
+    so_far = F.sum(one).over(Window.partitionBy("_part").orderBy("_row"))
+    return rows.join(_running_total(rows, one), "_part").withColumn(name, F.col("_off") + so_far).drop("_off")
+
+
+def last_before(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Attach the last non-null ``value`` of the :func:`sorted_rows` before each one.
+
+    A group of any size may span many partitions: what each partition ends with
+    is handed on through a table of one row per partition.
+    """
+    rows = rows.withColumn("_value", value)
+    earlier = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy("_part").agg(F.max(F.when(F.col("_value").isNotNull(), F.struct("_row", "_value"))).alias("_end"))
+    parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("_part", F.last("_end._value", ignorenulls=True).over(parts).alias("_handed"))
+    here = F.last("_value", ignorenulls=True).over(earlier)
+    return rows.join(F.broadcast(ends), "_part").withColumn(name, F.coalesce(here, "_handed")).drop("_value", "_handed")
 
 
 def ranked_top(df: DataFrame, order: Sequence[Column], n: int | None, rank_col: str = "rank") -> DataFrame:

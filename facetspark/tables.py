@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "search_log",
     "request_attrs",
     "peer_counts",
+    "response_log",
     "schema_rules",
     "field_weights",
 )

@@ -16,6 +16,7 @@ TABLES = (
     "search_log",
     "request_attrs",
     "peer_counts",
+    "response_log",
     "schema_rules",
     "field_weights",
 )
