@@ -6,7 +6,7 @@
 * :func:`global_positions` - 0-based positions in a total order over the whole
   table without a single-partition window: a range-partitioned sort, a row
   number inside each partition and a small table of per-partition offsets.
-* :func:`last_before` and :func:`running_count` - what came before each row in
+* :func:`last_before`, :func:`highest_before` and :func:`running_count` - what came before each row in
   a total order, with no window that has to hold a whole group.
 * :func:`ranked_top` - the first ``n`` rows of a total order with 1-based
   ranks; unlimited when ``n`` is None or 0.
@@ -80,6 +80,25 @@ def last_before(rows: DataFrame, value: Column, name: str) -> DataFrame:
     return rows.join(F.broadcast(ends), "_part").withColumn(name, F.coalesce(here, "_handed")).drop("_value", "_handed")
 
 
+def highest_before(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Attach the highest ``value`` before each of the :func:`sorted_rows` among those with its ``key``.
+
+    The rows must be sorted by ``key`` first. As in :func:`last_before`, a key may span many partitions.
+    """
+    rows = rows.withColumn("_value", value)
+    earlier = Window.partitionBy("_part", key).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.broadcast(rows.groupBy("_part").agg(F.max_by(key, "_row").alias("_key")))
+    tails = rows.join(last, (rows["_part"] == last["_part"]) & (rows[key] == last["_key"])).drop(last["_part"])
+    tails = tails.groupBy("_part", "_key").agg(F.max("_value").alias("_tail"))
+    so_far = F.max("_tail").over(Window.partitionBy("_key").orderBy("_part"))
+    handed = tails.select("_part", F.struct("_key", so_far.alias("_high")).alias("_end"))
+    parts = rows.select("_part").distinct().join(handed, "_part", "left")
+    handed = parts.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_handed"))
+    carried = F.when(F.col("_handed._key") == F.col(key), F.col("_handed._high"))
+    here = F.max("_value").over(earlier)
+    return rows.join(F.broadcast(handed), "_part").withColumn(name, F.greatest(here, carried)).drop("_value", "_handed")
+
+
 def ranked_top(df: DataFrame, order: Sequence[Column], n: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows with 1-based ranks, or all rows when ``n`` is None or 0."""
     if n:

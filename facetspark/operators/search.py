@@ -156,7 +156,8 @@ def expand_bare_words(clauses: DataFrame, field_boosts: Sequence[tuple[str, floa
     else:
         fb = F.array().cast("array<struct<f:string,b:double>>")
     qualified = F.array(F.struct(F.col("field").alias("f"), F.lit(1.0).alias("b")))
-    bare = F.col("field").isNull() & (F.col("term") != "*")
+    everything = (F.col("term") == "*") & (F.coalesce("relation", F.lit("=")) == "=")
+    bare = F.col("field").isNull() & ~everything
     targets = F.when(bare, fb).otherwise(qualified)
     out = clauses.select("*", F.posexplode(targets).alias("sub", "fb"))
     return out.select(
@@ -185,7 +186,7 @@ def resolve(clauses: DataFrame) -> DataFrame:
     has_wild = F.col("term").contains("*")
     kind = (
         F.when(~rel.isin(*RELATIONS), "error")
-        .when(is_star & ((rel == "=") | F.col("field").isNull()), "all")
+        .when(is_star & (rel == "="), "all")
         .when((rel == "=") & has_wild, "wildcard")
         .when(rel.isin("=", "exact"), "terms")
         .otherwise("range")
