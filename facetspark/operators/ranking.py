@@ -101,24 +101,31 @@ def more_like_this(
 _PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
 
-def highlight(records: DataFrame, hits: DataFrame, field: str, term: str, context: int = 8) -> DataFrame:
-    """``rec_id, field, snippet``: the first value holding ``term``, marked with ``<em>``.
+def highlight(records: DataFrame, field: str, phrase: str, context: int = 8) -> DataFrame:
+    """``rec_id, field, snippet``: the first value holding ``phrase``, its first match marked with ``<em>``.
 
-    The value is split into word and separator pieces; the first word whose
-    folded form equals the (already folded) ``term`` is wrapped in
-    ``<em>...</em>`` with ``context`` pieces kept on either side.
+    The words are compared folded and must stand next to each other in the value;
+    ``context`` pieces, words or what lies between them, are kept on either side.
     """
-    r = records.filter(F.col("field") == field).join(hits.select("rec_id").distinct(), "rec_id", "left_semi")
-    t = F.lit(term)
-    first_val = F.filter("vals", lambda v: F.array_contains(analyze(v), t))
-    v = F.get(first_val, 0)
-    pieces = F.regexp_extract_all(v, F.lit(_PIECES), F.lit(0))
-    idx = F.array_position(F.transform(pieces, lambda x: F.when(x.rlike(TOKEN_PATTERN), fold(x))), t)
-    r = r.select("rec_id", "field", pieces.alias("pieces"), idx.alias("idx")).filter(F.col("idx") > 0)
-    lo = F.greatest(F.col("idx") - context, F.lit(1))
-    marked = F.transform(
-        "pieces",
-        lambda x, i: F.when(i + 1 == F.col("idx"), F.concat(F.lit("<em>"), x, F.lit("</em>"))).otherwise(x),
+    spaced = lambda text: F.concat(F.lit(" "), F.array_join(analyze(text), " "), F.lit(" "))
+    asked = spaced(F.lit(phrase))
+    rows = records.filter(F.col("field") == field).withColumn(
+        "value", F.get(F.filter("vals", lambda v: F.contains(spaced(v), asked) & (F.length(asked) > 2)), 0)
     )
-    snippet = F.array_join(F.slice(marked, lo, F.lit(2 * context + 1)), "")
-    return r.select("rec_id", "field", F.trim(snippet).alias("snippet"))
+    rows = rows.filter("value is not null").withColumn("words", spaced(F.col("value")))
+    rows = rows.withColumn("pieces", F.regexp_extract_all("value", F.lit(_PIECES), F.lit(0)))
+    # words and what separates them take turns, so the place of a word follows from how many come before it
+    before = F.regexp_count(F.substring(F.col("words"), F.lit(1), F.instr("words", asked)), F.lit(" ")) - 1
+    first = 2 * before + F.when(F.get("pieces", 0).rlike(TOKEN_PATTERN), 0).otherwise(1)
+    rows = rows.select("rec_id", "field", "pieces", first.alias("first"))
+    length = 2 * F.size(analyze(F.lit(phrase))) - 1
+    start = F.greatest(F.col("first") - context, F.lit(0))
+    part = lambda at, n: F.array_join(F.slice("pieces", at + 1, n), "")
+    snippet = F.concat(
+        part(start, F.col("first") - start),
+        F.lit("<em>"),
+        part(F.col("first"), length),
+        F.lit("</em>"),
+        part(F.col("first") + length, F.lit(context)),
+    )
+    return rows.select("rec_id", "field", F.trim(snippet).alias("snippet"))

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetspark.functions.ordering import global_positions
-
 
 def sort_keys_table(records: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
     """``rec_id, k0, k1, ...``: the first value of each sort field per record (null if missing)."""
@@ -43,8 +41,9 @@ def positions(df: DataFrame, order: Sequence[Column], start: int, stop: int) ->
     """Rows ``start <= pos < stop`` of a total order, with ``pos`` (0-based)."""
     if stop < start:
         raise ValueError("stop must not be smaller than start")
-    top = global_positions(df, order)
-    return top.filter((F.col("pos") >= start) & (F.col("pos") < stop))
+    # only the rows up to the end of the page are gathered and numbered
+    numbered = df.orderBy(*order).limit(stop).withColumn("pos", F.row_number().over(Window.orderBy(*order)) - 1)
+    return numbered.filter(F.col("pos") >= start)
 
 
 def with_total(page: DataFrame, hits: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def expand_bare_words(clauses: DataFrame, field_boosts: Sequence[tuple[str, floa
     )
 
 
-def _like_pattern(term: Column) -> Column:
+def like_pattern(term: Column) -> Column:
     """Lower-cased wildcard term as a LIKE pattern with backslash escapes."""
     t = F.lower(term)
     t = F.regexp_replace(t, r"\\", r"\\\\")
@@ -240,25 +240,13 @@ def _terms_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     return one.unionByName(g.select(*_CARRY, "rec_id", part.alias("part")))
 
 
-def records_with_prefix(index: SearchIndex, field: str, prefix: str) -> DataFrame:
-    """``rec_id`` of records with a term of ``field`` that starts with ``prefix``, taken literally."""
-    start = F.startswith(F.col("term"), F.lower(F.lit(prefix)))
-    return index.postings.filter((F.col("field") == field) & start).select("rec_id").distinct()
-
-
-def records_like(index: SearchIndex, field: str, pattern: str) -> DataFrame:
-    """``rec_id`` of records with a term of ``field`` like ``pattern``: ``*`` any characters, ``?`` exactly one."""
-    fits = F.like(F.col("term"), _like_pattern(F.lit(pattern)))
-    return index.postings.filter((F.col("field") == field) & fits).select("rec_id").distinct()
-
-
 def _wildcard_matches(index: SearchIndex, cl: DataFrame) -> DataFrame:
     """Wildcards joined to dictionary terms on their literal prefix (up to 3 characters)."""
     w = cl.filter(F.col("kind") == "wildcard").select(
         *_CARRY,
         "scope",
         "field",
-        _like_pattern(F.col("term")).alias("pattern"),
+        like_pattern(F.col("term")).alias("pattern"),
         F.substring(F.regexp_extract(F.lower(F.col("term")), r"^[^*?]*", 0), 1, 3).alias("key"),
     )
     w = w.withColumn("k", F.length("key"))

@@ -1,8 +1,9 @@
 """Search jobs over the current records of a catalogue.
 
 Each function takes ``(spark, base_dir, ...)`` with keyword parameters and
-returns a DataFrame. Single searches build a one-query clause table and run
-it through the same clause evaluator as the batch jobs over whole search logs.
+returns a DataFrame. Searches that are not ranked filter the values of the
+records; ranked ones build a one-query clause table and run it through the same
+clause evaluator as the batch jobs over whole search logs.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetspark.functions.analysis import analyze, fold_sql
+from facetspark.functions.analysis import analyze, analyze_values, fold_sql
 from facetspark.functions.ordering import ranked_top
 from facetspark.operators import facets as fc
 from facetspark.operators import ranking as rk
 from facetspark.operators import results as rs
+from facetspark.operators.filters import matching_records, records_like, records_with_prefix
 from facetspark.operators.postings import (
     DEFAULT_FIELD,
     KEYWORD_FIELD_SQL,
@@ -31,8 +33,6 @@ from facetspark.operators.search import (
     and_query,
     evaluate,
     literal_kinds,
-    records_like,
-    records_with_prefix,
     single_query,
 )
 from facetspark.operators.suggest import complete_prefix as complete
@@ -70,8 +70,12 @@ def _hits(
     return evaluate(index, clauses, **kw)
 
 
-def _ids(hits: DataFrame) -> DataFrame:
-    return hits.select("rec_id").distinct()
+def _found(cat: Catalog, *groups: Sequence[tuple], without: Sequence[tuple] = ()) -> DataFrame:
+    """``rec_id`` of records that meet all clauses of some group and none of ``without``; nothing is scored."""
+    bare = any(c[0] is None for group in (*groups, without) for c in group)
+    fields = [f for f, _ in field_weights(cat)] if bare else []
+    signed = [[(False, c) for c in group] + [(True, c) for c in without] for group in groups]
+    return matching_records(cat.records, signed, fields)
 
 
 def field_weights(cat: Catalog) -> list[tuple[str, float]]:
@@ -108,17 +112,13 @@ def lookup_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_all(spark: SparkSession, base_dir: str, field: str | None = None) -> DataFrame:
     """Every current record; ``field = *`` means the same, not "field exists"."""
     cat = Catalog(spark, base_dir)
-    q = and_query(spark, [(field, "=", "*")])
-    h = _hits(cat, q, [], [(field, "=", "*")])
-    return h.join(cat.record_ids(), "rec_id").select("rec_id", "collection")
+    return cat.record_ids().select("rec_id", "collection")
 
 
 def count_hits(spark: SparkSession, base_dir: str, clauses: Sequence[tuple] = ((None, "=", "*"),)) -> DataFrame:
     """``collection, total``: matches per collection (0 allowed), whatever the page."""
     cat = Catalog(spark, base_dir)
-    fields = [c[0] for c in clauses if c[0] is not None]
-    h = _hits(cat, and_query(spark, list(clauses)), fields, list(clauses), field_boosts=field_weights(cat))
-    per = h.join(cat.record_ids(), "rec_id").groupBy("collection").agg(F.count("*").alias("n"))
+    per = _found(cat, clauses).join(cat.record_ids(), "rec_id").groupBy("collection").agg(F.count("*").alias("n"))
     return cat.collections().join(per, "collection", "left").select(
         "collection", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("total")
     )
@@ -130,12 +130,12 @@ def count_hits(spark: SparkSession, base_dir: str, clauses: Sequence[tuple] = ((
 def match_term(spark: SparkSession, base_dir: str, field: str = "dc:title", word: str = DEFAULT_WORD) -> DataFrame:
     """Records whose text field holds the analysed word (several words: adjacent)."""
     cat = Catalog(spark, base_dir)
-    return _ids(_hits(cat, and_query(spark, [(field, "exact", word)]), [field], [(field, "exact", word)]))
+    return _found(cat, [(field, "exact", word)])
 
 
 def match_phrase(spark: SparkSession, base_dir: str, field: str = "dc:title", phrase: str = DEFAULT_PHRASE) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return _ids(_hits(cat, and_query(spark, [(field, "exact", phrase)]), [field], [(field, "exact", phrase)]))
+    return _found(cat, [(field, "exact", phrase)])
 
 
 def match_exact(
@@ -143,25 +143,24 @@ def match_exact(
 ) -> DataFrame:
     """Whole case-sensitive value on keyword and sort fields; a phrase on text fields."""
     cat = Catalog(spark, base_dir)
-    return _ids(_hits(cat, and_query(spark, [(field, "exact", value)]), [field], [(field, "exact", value)]))
+    return _found(cat, [(field, "exact", value)])
 
 
 def match_prefix(spark: SparkSession, base_dir: str, field: str = "dc:title", prefix: str = "kem*") -> DataFrame:
     cat = Catalog(spark, base_dir)
-    index = SearchIndex(cat.records, fields=(field,))
-    return records_with_prefix(index, field, prefix.removesuffix("*"))
+    return records_with_prefix(cat.records, field, prefix.removesuffix("*"))
 
 
 def match_wildcard(spark: SparkSession, base_dir: str, field: str = "dc:title", pattern: str = "*ch?l") -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return records_like(SearchIndex(cat.records, fields=(field,)), field, pattern)
+    return records_like(cat.records, field, pattern)
 
 
 def range_string(
     spark: SparkSession, base_dir: str, field: str = "sorted.dc:date", relation: str = ">=", bound: str = "1950"
 ) -> DataFrame:
     cat = Catalog(spark, base_dir)
-    return _ids(_hits(cat, and_query(spark, [(field, relation, bound)]), [field], [(field, relation, bound)]))
+    return _found(cat, [(field, relation, bound)])
 
 
 def _value_filter(cat: Catalog, field: str, pred) -> DataFrame:
@@ -237,18 +236,13 @@ def match_boolean(
     ),
 ) -> DataFrame:
     """``c1 op c2 op ...`` with AND binding tighter than OR: split on OR into conjunctions."""
-    rows, grp = [], 0
+    groups: list[list[tuple]] = [[]]
     for item in clauses:
         if item == "OR":
-            grp += 1
-        elif item == "AND":
-            continue
-        else:
-            f, r, t = item
-            rows.append((grp, False, f, r, t, 1.0))
-    cat = Catalog(spark, base_dir)
-    q = single_query(spark, rows)
-    return _ids(_hits(cat, q, [r[2] for r in rows], [r[2:5] for r in rows]))
+            groups.append([])
+        elif item != "AND":
+            groups[-1].append(item)
+    return _found(Catalog(spark, base_dir), *groups)
 
 
 def match_not(
@@ -258,9 +252,7 @@ def match_not(
     b: tuple = ("dc:title", "=", DEFAULT_WORD),
 ) -> DataFrame:
     """Records matching ``a`` and not ``b``; a record without ``b``'s field is kept."""
-    cat = Catalog(spark, base_dir)
-    q = single_query(spark, [(0, False, *a, 1.0), (0, True, *b, 1.0)])
-    return _ids(_hits(cat, q, [c[0] for c in (a, b) if c[0] is not None], [a, b]))
+    return _found(Catalog(spark, base_dir), [a], without=[b])
 
 
 def _bare_words(spark: SparkSession, words: str, scope: str = ALL) -> DataFrame:
@@ -273,11 +265,11 @@ def _bare_words(spark: SparkSession, words: str, scope: str = ALL) -> DataFrame:
 def match_any_field(spark: SparkSession, base_dir: str, words: str = DEFAULT_WORDS) -> DataFrame:
     """Each word (AND) must be held by some configured field; words may hit different fields."""
     cat = Catalog(spark, base_dir)
-    fw = field_weights(cat)
-    if not fw:
+    if not field_weights(cat):
         raise ValueError("no search fields configured")
-    lit = [(None, "=", w) for w in words.split()]
-    return _ids(_hits(cat, _bare_words(spark, words), [f for f, _ in fw], lit, field_boosts=fw))
+    if not words.split():
+        raise ValueError("empty query text")
+    return _found(cat, [(None, "=", w) for w in words.split()])
 
 
 def match_default(spark: SparkSession, base_dir: str, text: str = DEFAULT_WORDS) -> DataFrame:
@@ -285,13 +277,9 @@ def match_default(spark: SparkSession, base_dir: str, text: str = DEFAULT_WORDS)
     if not text or not text.strip():
         raise ValueError("empty query text")
     cat = Catalog(spark, base_dir)
-    q = spark.createDataFrame([(text,)], "q string").select(F.posexplode(analyze(F.col("q"))).alias("cid", "term"))
-    clauses = q.select(
-        F.lit(0).cast("long").alias("qid"), F.col("cid").cast("int"), F.lit(0).alias("grp"),
-        F.lit(False).alias("neg"), F.lit(ALL).alias("scope"), F.lit(DEFAULT_FIELD).alias("field"),
-        F.lit("exact").alias("relation"), "term", F.lit(1.0).alias("boost"),
-    )
-    return _ids(_hits(cat, clauses, [DEFAULT_FIELD], [(DEFAULT_FIELD, "exact", "x")]))
+    asked = analyze(F.lit(text))
+    missing = F.array_except(asked, F.flatten(analyze_values(F.col("vals"))))
+    return _value_filter(cat, DEFAULT_FIELD, (F.size(asked) > 0) & (F.size(missing) == 0))
 
 
 def filter_queries(
@@ -302,11 +290,7 @@ def filter_queries(
 ) -> DataFrame:
     """Hits of the main query narrowed by every filter; filters add no score."""
     cat = Catalog(spark, base_dir)
-    rows = [(0, False, *c, 1.0) for c in main] + [(0, False, *c, 0.0) for c in filters]
-    fields = [c[0] for c in list(main) + list(filters) if c[0] is not None]
-    return _ids(
-        _hits(cat, single_query(spark, rows), fields, list(main) + list(filters), field_boosts=field_weights(cat))
-    )
+    return _found(cat, [*main, *filters])
 
 
 def match_fuzzy(spark: SparkSession, base_dir: str, field: str = "dc:title", word: str = "kemlanad", k: int = 2) -> DataFrame:
@@ -366,8 +350,7 @@ def sort_hits(
     from facetspark.functions.ordering import global_positions
 
     cat = Catalog(spark, base_dir)
-    fields = [c[0] for c in clauses if c[0] is not None]
-    h = _hits(cat, and_query(spark, list(clauses)), fields, list(clauses))
+    h = _found(cat, clauses)
     df, order = rs.sorted_hits(cat.records, h, keys)
     return global_positions(df, order).select("pos", "rec_id")
 
@@ -384,8 +367,7 @@ def page_hits(
     if stop < start:
         raise ValueError("stop must not be smaller than start")
     cat = Catalog(spark, base_dir)
-    fields = [c[0] for c in clauses if c[0] is not None]
-    h = _hits(cat, and_query(spark, list(clauses)), fields, list(clauses))
+    h = _found(cat, clauses)
     df, order = rs.sorted_hits(cat.records, h, keys)
     page = rs.positions(df, order, start, stop)
     return rs.with_total(page, h).select("pos", "rec_id", "total")
@@ -401,9 +383,8 @@ def _facet_hits(cat: Catalog, clauses: Sequence[tuple] | None) -> DataFrame | No
     """
     if clauses is None:
         return None
-    fields = [c[0] for c in clauses if c[0] is not None]
     path = new_output_dir(cat.spark, "facet_hits")
-    _ids(_hits(cat, and_query(cat.spark, list(clauses)), fields, list(clauses))).write.parquet(path)
+    _found(cat, clauses).write.parquet(path)
     return cat.spark.read.parquet(path)
 
 
@@ -517,12 +498,8 @@ def more_like_this(spark: SparkSession, base_dir: str, n_seeds: int = 10, top: i
 
 
 def highlight_hits(spark: SparkSession, base_dir: str, field: str = "dc:title", word: str = DEFAULT_WORD) -> DataFrame:
-    """``rec_id, field, snippet`` for every record whose field holds the word."""
-    cat = Catalog(spark, base_dir)
-    hits = _hits(cat, and_query(spark, [(field, "exact", word)]), [field], [(field, "exact", word)])
-    term = spark.createDataFrame([(word,)], "w string").select(F.get(analyze(F.col("w")), 0).alias("t"))
-    t = term.first()["t"]
-    return rk.highlight(cat.records, hits, field, t or "")
+    """``rec_id, field, snippet`` for every record whose field holds the word or phrase."""
+    return rk.highlight(Catalog(spark, base_dir).records, field, word)
 
 
 # ---------------------------------------------------------------- one request, everything

@@ -68,7 +68,8 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 
 def field_rows(parsed: DataFrame, key: str = "upload_id") -> DataFrame:
     """``key, seq, field, value`` for every field element of well-formed bodies."""
-    rows = parsed.select(F.col(key), F.posexplode("doc").alias("seq", "f"))
+    # the outer form keeps Spark from parsing every body a second time to filter out empty ones
+    rows = parsed.select(F.col(key), F.posexplode_outer("doc").alias("seq", "f")).filter("seq is not null")
     return rows.select(F.col(key), F.col("seq").cast("int").alias("seq"), F.col("f.name").alias("field"), "f.value")
 
 

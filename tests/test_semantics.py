@@ -202,6 +202,9 @@ def test_highlight_marks_first_match(spark):
 
     # made-up titles; the second value holds the word, in another case and with an accent folded away
     recs = _records(spark, {"r1": {"t": ["no match here", "The red Föx jumps over the fox"]}, "r2": {"t": ["hen"]}})
-    hits = spark.createDataFrame([("r1",), ("r2",)], "rec_id string")
-    got = rows(highlight(recs, hits, "t", "fox", context=2), "rec_id", "snippet")
+    got = rows(highlight(recs, "t", "fox", context=2), "rec_id", "snippet")
     assert got == [("r1", "red <em>Föx</em> jumps")]
+    got = rows(highlight(recs, "t", "red fox", context=2), "rec_id", "snippet")
+    assert got == [("r1", "The <em>red Föx</em> jumps")]
+    got = rows(highlight(_records(spark, {"r": {"t": ["(Fox, fox-hen!)"]}}), "t", "Fox hen"), "rec_id", "snippet")
+    assert got == [("r", "(Fox, <em>fox-hen</em>!)")]
