@@ -16,15 +16,17 @@ field first, so reading the add messages back gives the same values.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 RECORD_END, PART_END = "\x1e", "\x1f"
 
-FIELDS = "array<struct<name: string, value: string>>"
 _FIELDS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 
 
@@ -59,17 +61,19 @@ def read_fields(body: str | None) -> list[dict[str, str | None]] | None:
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the fields of a well-formed body, else null) and ``well_formed``."""
 
-    @F.arrow_udf(FIELDS)
-    def fields(bodies: pa.Array) -> pa.Array:
-        return pa.array([read_fields(b.as_py()) for b in bodies], _FIELDS)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = pa.array([read_fields(b.as_py()) for b in batch.column(body)], _FIELDS)
+            yield pa.RecordBatch.from_arrays([*batch.columns, doc], [*batch.schema.names, "doc"])
 
-    return df.withColumn("doc", fields(F.col(body))).withColumn("well_formed", F.col("doc").isNotNull())
+    # a step of its own, so that no later one makes Spark parse a body again
+    parsed = df.mapInArrow(parse, StructType([*df.schema.fields, StructField("doc", from_arrow_type(_FIELDS))]))
+    return parsed.withColumn("well_formed", F.col("doc").isNotNull())
 
 
 def field_rows(parsed: DataFrame, key: str = "upload_id") -> DataFrame:
     """``key, seq, field, value`` for every field element of well-formed bodies."""
-    # the outer form keeps Spark from parsing every body a second time to filter out empty ones
-    rows = parsed.select(F.col(key), F.posexplode_outer("doc").alias("seq", "f")).filter("seq is not null")
+    rows = parsed.select(F.col(key), F.posexplode("doc").alias("seq", "f"))
     return rows.select(F.col(key), F.col("seq").cast("int").alias("seq"), F.col("f.name").alias("field"), "f.value")
 
 
