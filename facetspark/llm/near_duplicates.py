@@ -141,13 +141,14 @@ def _keep_shared(table: pa.Table, buckets: int) -> pa.Table:
         start = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
         held = np.repeat(runs := np.diff(np.append(start, len(tokens))), runs)
         shared = held > 1
+        held = np.minimum(held, 255).astype(np.uint8)  # any order will do that all sets agree on
         tokens, owner, held = tokens[shared], owner[shared], held[shared]
         home = (sets % buckets).astype(np.int64)[owner]
         order = np.lexsort((owner, home))
         tokens, owner, held = tokens[order] * np.uint64(buckets) + bucket, owner[order], held[order]
         for h, at in _slices(home[order]):
             own, counts = np.unique(owner[at], return_counts=True)
-            columns = (sets[own], sizes[own], counts.astype(np.int32), tokens[at], held[at].astype(np.int32))
+            columns = (sets[own], sizes[own], counts.astype(np.int32), tokens[at], held[at])
             rows.append((h, None, *(c.tobytes() for c in columns)))
     columns = list(zip(*rows, strict=True)) or [()] * 7
     names = ["home", "doc_ids", "sets", "sizes", "counts", "tokens", "held"]
@@ -164,7 +165,7 @@ def _mark_prefix(table: pa.Table, percent: int) -> pa.Table:
     owner = np.repeat(np.arange(len(sets)), _arrays(table, "counts", np.int32))
     names, first, same = np.unique(sets, return_index=True, return_inverse=True)
     sizes, owner = sizes[first].astype(np.int64), same[owner]
-    tokens, held = _arrays(table, "tokens", np.uint64), _arrays(table, "held", np.int32)
+    tokens, held = _arrays(table, "tokens", np.uint64), _arrays(table, "held", np.uint8)
     shared = np.bincount(owner, minlength=len(names))
     prefix = may_differ(sizes, percent) + 1 - (sizes - shared)  # shingles of one set alone come first
     going = prefix > 0
@@ -293,7 +294,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     ``NO_ID``.
     """
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     path = new_output_dir(spark, "shared-shingles")
     (
