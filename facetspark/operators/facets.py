@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetspark.functions.analysis import analyze
+from facetspark.functions.analysis import analyze, analyze_values
 from facetspark.functions.ordering import global_positions, ranked_top, top_n_per_group
+from facetspark.operators.postings import field_kind
 
 SORT_ORDERS = ("count", "index", "value")
 
@@ -115,6 +116,24 @@ def facet_multi(
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def value_variants(records: DataFrame) -> DataFrame:
+    """Keyword values that differ only in case, accents, punctuation or spacing.
+
+    One row per ``collection, field, value`` that has a variant, with ``n_records``,
+    the most frequent form (``preferred``, ties to the smallest) and ``n_merged``, the
+    records that hold any of the forms. Values without letters and digits are left out.
+    """
+    held = records.filter(field_kind(F.col("field")) == "keyword").withColumn("vals", F.array_distinct("vals"))
+    value, form = ["collection", "field", "value"], ["collection", "field", "terms"]
+    counts = held.withColumn("value", F.explode("vals")).groupBy(*value).agg(F.count("*").alias("n_records"))
+    counts = counts.withColumn("terms", analyze(F.col("value"))).filter(F.size("terms") > 0)
+    best = F.min(F.struct(-F.col("n_records"), "value"))["value"].alias("preferred")
+    shared = counts.groupBy(*form).agg(F.count("*").alias("n_forms"), best).filter("n_forms > 1")
+    forms = held.withColumn("terms", F.explode(F.array_distinct(analyze_values(F.col("vals")))))
+    merged = forms.groupBy(*form).agg(F.count("*").alias("n_merged"))
+    return counts.join(shared, form).join(merged, form).select(*value, "n_records", "preferred", "n_merged")
+
+
 def facet_pivot(
     records: DataFrame,
     hits: DataFrame | None,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from facetspark.functions.analysis import TOKEN_PATTERN, analyze, fold
 from facetspark.functions.ordering import top_n_per_group
+from facetspark.operators.marking import PIECES
 
 
 def idf(df: Column, n_docs: Column) -> Column:
@@ -97,10 +98,6 @@ def more_like_this(
     return ranked.select("seed_id", F.col("rank").cast("int"), "rec_id", "score")
 
 
-# Pieces of a text: runs of letters and digits, and runs of everything else.
-_PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
-
-
 def highlight(records: DataFrame, field: str, phrase: str, context: int = 8) -> DataFrame:
     """``rec_id, field, snippet``: the first value holding ``phrase``, its first match marked with ``<em>``.
 
@@ -113,7 +110,7 @@ def highlight(records: DataFrame, field: str, phrase: str, context: int = 8) ->
         "value", F.get(F.filter("vals", lambda v: F.contains(spaced(v), asked) & (F.length(asked) > 2)), 0)
     )
     rows = rows.filter("value is not null").withColumn("words", spaced(F.col("value")))
-    rows = rows.withColumn("pieces", F.regexp_extract_all("value", F.lit(_PIECES), F.lit(0)))
+    rows = rows.withColumn("pieces", F.regexp_extract_all("value", F.lit(PIECES), F.lit(0)))
     # words and what separates them take turns, so the place of a word follows from how many come before it
     before = F.regexp_count(F.substring(F.col("words"), F.lit(1), F.instr("words", asked)), F.lit(" ")) - 1
     first = 2 * before + F.when(F.get("pieces", 0).rlike(TOKEN_PATTERN), 0).otherwise(1)

@@ -24,16 +24,11 @@ GAP = timedelta(minutes=30)
 GRAINS = ("year", "month", "day", "hour")
 
 
-def query_steps(responses: DataFrame, gap: timedelta = GAP) -> DataFrame:
-    """Chains of queries that a client tries in one collection, one row per query of a chain.
-
-    A chain goes on while each response comes at most ``gap`` after the one before;
-    consecutive responses to the same folded words are one step. Columns:
-    ``client, collection, chain_start, step, q, n_responses, n_opened, given_up``.
-    """
+def _steps(responses: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per step, with the numbers of its ``chain`` and of the step itself (``at``) over all clients."""
     q = F.coalesce(F.array_join(analyze(F.col("query_text")), " "), F.lit(""))
     rows = responses.filter("client is not null").select(
-        "client", "collection", "ts", "response_id", q.alias("q"), F.size("opened").alias("n_opened")
+        "client", "collection", "ts", "response_id", "total", q.alias("q"), F.size("opened").alias("n_opened")
     )
     rows = sorted_rows(rows.distinct(), [F.col(c) for c in ("client", "collection", "ts", "response_id")])
     rows = last_before(rows, F.struct("client", "collection", "ts", "q"), "before")
@@ -46,9 +41,22 @@ def query_steps(responses: DataFrame, gap: timedelta = GAP) -> DataFrame:
     rows = rows.withColumn("new_chain", ~F.coalesce(goes_on, F.lit(False)))
     rows = rows.withColumn("new_step", F.col("new_chain") | (before["q"] != F.col("q"))).drop("before")
     rows = running_count(running_count(rows, "new_chain", "chain"), "new_step", "at")
-    steps = rows.groupBy("client", "collection", "chain", "at", "q").agg(
-        F.min("ts").alias("ts"), F.count("*").alias("n_responses"), F.sum("n_opened").alias("n_opened")
+    return rows.groupBy("client", "collection", "chain", "at", "q").agg(
+        F.min("ts").alias("ts"),
+        F.count("*").alias("n_responses"),
+        F.sum("n_opened").alias("n_opened"),
+        F.bool_and(F.coalesce(F.col("total") == 0, F.lit(False))).alias("found_nothing"),
     )
+
+
+def query_steps(responses: DataFrame, gap: timedelta = GAP) -> DataFrame:
+    """Chains of queries that a client tries in one collection, one row per query of a chain.
+
+    A chain goes on while each response comes at most ``gap`` after the one before;
+    consecutive responses to the same folded words are one step. Columns:
+    ``client, collection, chain_start, step, q, n_responses, n_opened, given_up``.
+    """
+    steps = _steps(responses, gap)
     chains = steps.groupBy("chain").agg(
         F.min("ts").alias("chain_start"), F.min("at").alias("first"), F.max("at").alias("last")
     )
@@ -64,6 +72,29 @@ def query_steps(responses: DataFrame, gap: timedelta = GAP) -> DataFrame:
     )
 
 
+def query_rewrites(responses: DataFrame, gap: timedelta = GAP) -> DataFrame:
+    """What clients typed next, with success, after a query that found nothing.
+
+    The rewrite of a failed step is the query of the first later step of its chain
+    that led to an opened hit and says something else; null if there is none.
+    Returns ``collection, q, rewrite, n_steps, n_clients``.
+    """
+    latest_first = [F.col("chain").desc(), F.col("at").desc()]
+    rows = sorted_rows(_steps(responses, gap), latest_first)
+    helped = (F.col("n_opened") > 0) & (F.col("q") != "")
+    rows = last_before(rows, F.when(helped, F.struct("chain", "q")), "next")
+    follows = F.coalesce(F.col("next.chain") == F.col("chain"), F.lit(False))
+    # where successful steps repeat a query, the last of them knows the other query that came after
+    other = F.when(follows, F.col("next.q"))
+    turns = helped & ~F.coalesce(other == F.col("q"), F.lit(False))
+    rows = last_before(rows, F.when(turns, F.struct(other.alias("q"))), "after")
+    rewrite = F.when(follows, F.when(F.col("next.q") != F.col("q"), F.col("next.q")).otherwise(F.col("after.q")))
+    failed = rows.filter(F.col("found_nothing") & (F.col("q") != ""))
+    return failed.groupBy("collection", "q", rewrite.alias("rewrite")).agg(
+        F.count("*").alias("n_steps"), F.count_distinct("client").alias("n_clients")
+    )
+
+
 def facet_use(responses: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """How often an offered facet value is followed by a request of the client that filters on it.
 

@@ -31,6 +31,11 @@ def session_queries(
     return steps
 
 
+def query_rewrites(spark: SparkSession, base_dir: str, gap: timedelta = rs.GAP) -> DataFrame:
+    """Successful reformulations of queries that found nothing, to offer as suggestions."""
+    return rs.query_rewrites(read_table(spark, base_dir, "response_log"), gap)
+
+
 def facet_drilldown_log(spark: SparkSession, base_dir: str, gap: timedelta = rs.GAP) -> DataFrame:
     """How often each offered facet value is followed by a request that filters on it."""
     return rs.facet_use(read_table(spark, base_dir, "response_log"), gap)
@@ -49,8 +54,8 @@ def search_quality_by_period(
 
 # ---------------------------------------------------------------- DuckDB statements of the defaults
 
-SESSION_QUERIES_SQL = f"""WITH r AS (
-  SELECT DISTINCT client, collection, ts, response_id, len(opened) AS n_opened,
+_STEPS_SQL = f"""r AS (
+  SELECT DISTINCT client, collection, ts, response_id, total, len(opened) AS n_opened,
          coalesce(array_to_string({analyze_sql('query_text')}, ' '), '') AS q
   FROM response_log WHERE client IS NOT NULL),
 a AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTES, true) AS chain_starts, lag(q) OVER w AS last_q
@@ -58,11 +63,21 @@ a AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTES, true) AS cha
 b AS (SELECT *, sum(chain_starts::int) OVER w AS chain, sum((chain_starts OR q <> last_q)::int) OVER w AS place
       FROM a WINDOW w AS (PARTITION BY client, collection ORDER BY ts, response_id)),
 s AS (SELECT client, collection, chain, place, any_value(q) AS q, min(ts) AS ts, count(*) AS n_responses,
-             CAST(sum(n_opened) AS BIGINT) AS n_opened FROM b GROUP BY ALL)
+             CAST(sum(n_opened) AS BIGINT) AS n_opened,
+             bool_and(coalesce(total = 0, false)) AS found_nothing FROM b GROUP BY ALL)"""
+
+SESSION_QUERIES_SQL = f"""WITH {_STEPS_SQL}
 SELECT client, collection, min(ts) OVER c AS chain_start, CAST(place - min(place) OVER c + 1 AS INTEGER) AS step, q,
        n_responses, n_opened, place = max(place) OVER c AND n_opened = 0 AS given_up
 FROM s WINDOW c AS (PARTITION BY client, collection, chain)"""
 
+QUERY_REWRITES_SQL = f"""WITH {_STEPS_SQL},
+x AS (SELECT f.client, f.collection, f.chain, f.place, f.q, arg_min(n.q, n.place) AS rewrite
+      FROM s f LEFT JOIN s n ON n.client = f.client AND n.collection = f.collection AND n.chain = f.chain
+                            AND n.place > f.place AND n.n_opened > 0 AND n.q <> '' AND n.q <> f.q
+      WHERE f.found_nothing AND f.q <> '' GROUP BY ALL)
+SELECT collection, q, rewrite, count(*) AS n_steps, count(DISTINCT client) AS n_clients FROM x GROUP BY ALL"""
+
 FACET_DRILLDOWN_SQL = """WITH r AS (SELECT DISTINCT ON (response_id) * FROM response_log WHERE client IS NOT NULL),
 f AS (SELECT DISTINCT response_id, client, collection, ts, f.field AS field, f.term AS value
       FROM (SELECT *, unnest(filters) AS f FROM r) WHERE f.relation IN ('exact', '=')),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetspark.functions.analysis import analyze, analyze_values, fold_sql
+from facetspark.functions.analysis import analyze, analyze_sql, analyze_values, fold_sql
 from facetspark.functions.ordering import ranked_top
 from facetspark.operators import facets as fc
 from facetspark.operators import ranking as rk
@@ -422,6 +422,11 @@ def facet_multi(
     return fc.facet_multi(cat.records, _facet_hits(cat, clauses), requests)
 
 
+def facet_value_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facet values whose counts are split over several spellings, with the form to keep."""
+    return fc.value_variants(Catalog(spark, base_dir).records)
+
+
 def facet_pivot(
     spark: SparkSession, base_dir: str, levels: Sequence[tuple] = tuple(DEFAULT_PIVOT),
     clauses: Sequence[tuple] | None = None,
@@ -644,6 +649,15 @@ r AS (SELECT field, value, count, CAST(row_number() OVER (PARTITION BY field ORD
 SELECT field, rank, value, count FROM r
 WHERE (field = 'untokenized.rdf:type' AND rank <= 5) OR field = 'untokenized.dc:language'
    OR (field = 'untokenized.lh:holder' AND rank <= 10)"""
+FACET_VALUE_VARIANTS_SQL = f"""WITH cr AS ({CURRENT_RECORDS_SQL}),
+v AS (SELECT DISTINCT collection, field, rec_id, unnest(vals) AS value FROM cr WHERE {KEYWORD_FIELD_SQL}),
+t AS (SELECT *, {analyze_sql('value')} AS terms FROM v),
+n AS (SELECT collection, field, terms, value, count(*) AS n_records FROM t WHERE len(terms) > 0 GROUP BY ALL),
+m AS (SELECT collection, field, terms, count(DISTINCT rec_id) AS n_merged FROM t GROUP BY ALL)
+SELECT collection, field, value, n_records, n_merged,
+       first_value(value) OVER (PARTITION BY collection, field, terms ORDER BY n_records DESC, value) AS preferred
+FROM n JOIN m USING (collection, field, terms)
+QUALIFY count(*) OVER (PARTITION BY collection, field, terms) > 1"""
 ENTRY_TOP_TYPES_SQL = f"""WITH {_TERMS},
 hits AS (SELECT rec_id FROM vals WHERE collection = 'catalogue' AND field = 'untokenized.dc:language' AND v = 'lang/eng'
          INTERSECT SELECT rec_id FROM tm WHERE field = 'dc:title' AND term = '{DEFAULT_WORD}'),

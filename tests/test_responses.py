@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from facetspark.operators.responses import facet_use, measures_by_period, query_steps
+from facetspark.operators.responses import facet_use, measures_by_period, query_rewrites, query_steps
 
 T = datetime(2024, 2, 28, 23, 0)
 SCHEMA = (
@@ -71,3 +71,31 @@ def test_measures_of_the_caller(log):
     assert len(rows) == 12
     quality = measures_by_period(people, t0=(2024, 2, 29), t1=(2024, 2)).filter("grain = 'all' and collection = 'c'")
     assert tuple(quality.first())[3:] == (3, pytest.approx(1 / 3), 0.0, 9, 2)
+
+
+def test_rewrites_of_failed_queries(spark):
+    rows = [
+        response(1, 0, query="foks", total=0),
+        response(2, 1, query="Foks!", total=0),  # the same step
+        response(3, 2, query="fix", total=0, opened=()),
+        response(4, 3, query="fox", opened=(1,)),
+        response(5, 4, query="", opened=(1,)),
+        response(6, 5, query="hen", total=0),
+        response(7, 6, query="hen", total=3),  # found something after all
+        response(8, 90, query="foks", total=0),  # a new chain, without success
+        response(9, 0, client="bob", query="owl", total=0),
+        response(10, 1, client="bob", query="red", total=2),
+        response(11, 2, client="bob", query="owl", opened=(0,)),
+        response(12, 3, client="bob", query="*", total=2),
+        response(13, 4, client="bob", query="owl", opened=(0,)),
+        response(14, 5, client="bob", query="owls", opened=(0,)),
+        response(15, 0, client="cat", query="foks", total=0),
+        response(16, 1, client="cat", query="fox", opened=(2,)),
+    ]
+    found = query_rewrites(spark.createDataFrame(rows + rows[:4], SCHEMA)).collect()
+    assert {(r.q, r.rewrite): (r.n_steps, r.n_clients) for r in found} == {
+        ("foks", "fox"): (2, 2),
+        ("foks", None): (1, 1),
+        ("fix", "fox"): (1, 1),
+        ("owl", "owls"): (1, 1),
+    }
