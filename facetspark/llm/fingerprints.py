@@ -4,9 +4,9 @@ The characters of a text are hashed in runs of ``GRAM``, so that scripts without
 spaces are treated like any other. Of every ``WINDOW`` neighbouring hashes the
 smallest is kept, the rightmost of equal ones, together with its position. Any
 passage of ``GRAM + WINDOW - 1`` characters that two texts share therefore leaves
-a common hash in both fingerprints. A short text keeps all its hashes. As these
-include whatever a window would choose, a passage it shares with a longer text is
-found as well, and between short texts ``GRAM`` common characters are enough.
+a common hash in both fingerprints. Windows also reach past both ends of a text,
+where they hold fewer hashes. So texts of any length have a fingerprint, and two
+texts that begin or end with the same ``GRAM`` characters have a common hash.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 GRAM = 10
 WINDOW = 32  # a power of two
-SHORT = 2 * (GRAM + WINDOW)  # from here on, half of a text fills a window
 
 _LOW = (1 << 32) - 1  # positions count down from here, so that the smallest value is the rightmost
+_NOTHING = (1 << 63) - 1  # above every hash with its position
 
 
 def _let(value: Column, body) -> Column:
@@ -51,7 +51,8 @@ def fingerprint(text: Column) -> Column:
         return _let(pairs, lambda v: smallest(v, 2 * width))
 
     def winnow(values: Column) -> Column:
-        return F.when(F.size(values) <= SHORT - GRAM, values).otherwise(smallest(values))
+        beyond = F.array_repeat(F.lit(_NOTHING), WINDOW - 1)
+        return _let(F.concat(beyond, values, beyond), lambda v: smallest(v))
 
     return _let(_let(F.encode(F.coalesce(text, F.lit("")), "UTF-32"), grams), winnow)
 
@@ -82,12 +83,17 @@ def written(distinct: Column) -> Column:
     return F.array_join(F.transform(distinct, lambda h: F.lower(F.hex(h))), ",")
 
 
-def _with_next(rows: DataFrame) -> DataFrame:
-    """Add ``next_text`` and ``next_prints`` of the row with the next ``key``; after the last comes the first.
+def in_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, prints`` of documents beside ``next_text`` and ``next_prints`` of the next one by id.
 
-    Rows are dealt out in ranges of the key. Each range also gets a copy of the
-    first row of the range after it, so no range has to know another.
+    After the last document comes the first. A null text is taken as empty, a
+    null id comes first, and rows that repeat an id follow each other in order of
+    their text. Rows are dealt out in ranges of the id. Each range also gets a
+    copy of the first row of the range after it, so no range has to know another.
     """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    rows = docs.select("doc_id", key.alias("key"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    rows = rows.withColumn("prints", hashes(fingerprint(F.col("text"))))
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select("key")
     cuts = keys.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0]
@@ -108,28 +114,18 @@ def _with_next(rows: DataFrame) -> DataFrame:
         dealt.withColumn("next_text", F.lead("text").over(order))
         .withColumn("next_prints", F.lead("prints").over(order))
         .filter("not guest")
-        .drop("range", "guest")
+        .drop("range", "guest", "key")
     )
 
 
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of documents (``doc_id``, ``text``) beside those of an edited copy and of the next document.
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Fingerprints of documents beside those of an edited copy and of the next document.
 
-    The edited text has its last half, rounded down, replaced by as many
-    characters from the start of the next document by id, or by all of them if
-    there are fewer. Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``. A null text is taken as empty, a
-    null id comes first, and rows that repeat an id follow each other in order
-    of their text.
+    Takes rows of :func:`in_order` with the text of the copy as ``edited``. Returns ``doc_id,
+    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select("doc_id", key.alias("key"), text.alias("text"))
-    rows = rows.withColumn("prints", hashes(fingerprint(F.col("text"))))
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    both = _with_next(rows).select("doc_id", n.cast("long").alias("n_chars"), "prints", "next_prints", edited.alias("edited"))
+    n_chars = F.char_length("text").cast("long").alias("n_chars")
+    both = rows.select("doc_id", n_chars, "prints", "next_prints", "edited")
     both = both.withColumn("edited_prints", hashes(fingerprint(F.col("edited"))))
     return both.select(
         "doc_id",

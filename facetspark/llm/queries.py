@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from facetspark.llm import (
     bpe_codec,
-    fingerprints,
     language,
     near_duplicates,
     neighbours,
@@ -29,11 +28,6 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of each document, of a half-edited copy and how like its neighbours they are."""
-    return fingerprints.compare_with_edits(read_table(spark, base_dir, "documents"))
-
-
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens, with a checksum of its ids."""
     vocabulary = os.path.join(default_folder(), "byte_bpe_50k.json")

@@ -8,6 +8,7 @@ from array import array
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from facetspark.llm import fingerprints, language, neighbours, ordinal, packing, quality, secret_scan, toxicity
 from facetspark.llm.bpe_codec import chunked_codec, encoding_digests
@@ -62,28 +63,28 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_winnowing_keeps_the_rightmost_smallest_hash(spark):
     rnd = random.Random(5)
     docs = documents(spark, ["".join(rnd.choice("ab é漢😀") for _ in range(rnd.randint(0, 300))) for _ in range(60)])
-    from pyspark.sql import functions as F
-
     grams = F.transform(
         F.sequence(F.lit(1), F.greatest(F.char_length("text") - 9, F.lit(1))),
         lambda i: F.xxhash64(F.encode(F.substring("text", i, F.lit(10)), "UTF-32")).bitwiseAND(F.lit(2**31 - 1)),
     )
     found = fingerprints.positions(fingerprints.fingerprint(F.col("text")))
     for row in docs.select(grams.alias("g"), found.alias("p")).collect():
-        want, width = set(), 32 if len(row.g) > 74 else 1  # short texts keep every hash
-        for s in range(len(row.g) - width + 1):
-            window = row.g[s : s + width]
-            want.add((min(window), s + max(k for k, h in enumerate(window) if h == min(window))))
+        want = set()
+        for s in range(-31, len(row.g)):  # at both ends the windows hold fewer hashes
+            first = max(s, 0)
+            window = row.g[first : s + 32]
+            want.add((min(window), first + max(k for k, h in enumerate(window) if h == min(window))))
         assert {(p.hash, p.position) for p in row.p} == want
 
 
-def test_edited_texts_take_the_start_of_the_next_document(spark):
-    texts = [*ODD, "é" * 7]
-    rows = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(spark, texts)).collect()}
-    for i, text in enumerate(texts):
-        t, following = text or "", texts[(i + 1) % len(texts)] or ""
-        edited = t[: len(t) - len(t) // 2] + following[: len(t) // 2]
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+def test_documents_meet_the_next_one(spark):
+    docs = documents(spark, ODD).repartition(4)
+    rows = {r.doc_id: r for r in fingerprints.compare_versions(fingerprints.in_order(docs).withColumn("edited", F.col("next_text"))).collect()}
+    for i, text in enumerate(ODD):
+        following = ODD[(i + 1) % len(ODD)] or ""
+        assert rows[i].n_chars == len(text or "")
+        assert rows[i].edited_sha256 == hashlib.sha256(following.encode()).hexdigest()
+        assert rows[i].near_next == rows[i].near_edited
     assert rows[8].near_next == 1.0 and rows[8].fingerprint == rows[9].fingerprint
 
 
@@ -92,7 +93,9 @@ def test_half_edited_texts_stay_alike_without_spaces_and_when_short(spark):
     letters = ["".join(map(chr, range(0x4E00, 0x5E00))), "".join(map(chr, range(0xE01, 0xE2F))), "abcdefghijklmnop"]
     texts = ["".join(rnd.choices(letters[i % 3], k=n)) for i, n in enumerate([20, 25, 40, 83, 84, 85, 90, 300, 2000] * 3)]
     texts += ["one\tword\nper\tline\n" * 9, "just four short words", "a few more words here, then a stop."]
-    rows = fingerprints.compare_with_edits(documents(spark, texts)).collect()
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.char_length("text") - half), F.left("next_text", half))
+    rows = fingerprints.compare_versions(fingerprints.in_order(documents(spark, texts)).withColumn("edited", edited)).collect()
     assert all(r.near_edited > 0 for r in rows), [r.doc_id for r in rows if not r.near_edited]
     assert all(r.near_next == 0 for r in rows)
 
@@ -257,8 +260,6 @@ def test_small_tables_give_all_neighbours(spark, n):
 
 
 def test_samples_hold_the_rows_with_the_smallest_hashes_of_each_label(spark):
-    from pyspark.sql import functions as F
-
     rows = spark.range(5_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, 1).otherwise(0).alias("grade"))
     hashed = rows.withColumn("h", F.xxhash64("doc_id")).collect()
     want = {r.doc_id for g in (0, 1) for r in sorted((r for r in hashed if r.grade == g), key=lambda r: r.h)[:300]}
