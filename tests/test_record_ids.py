@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from facetspark.plans.search_jobs import match_all
+from facetspark.plans.search_jobs import lookup_ids, match_all
 from facetspark.sources.changes import current_records
 
 CHANGES = [
@@ -42,3 +42,9 @@ def test_every_record_is_found_without_reading_its_values(spark, tables):
     records = current_records(*(spark.read.parquet(f"{tables}/{t}.parquet") for t in ("record_changes", "record_fields")))
     assert set(found.collect()) == set(records.select("rec_id", "collection").distinct().collect())
     assert not _reads_values(found)
+
+
+def test_ids_are_looked_up_without_reading_values(spark, tables):
+    found = lookup_ids(spark, tables)
+    assert sorted(r["rec_id"] for r in found.collect()) == ["v", "x", "z"]
+    assert not _reads_values(found)
