@@ -1,10 +1,13 @@
 """Which records exist, on a change log made up for the test."""
 
+import math
 import re
 
 import pytest
 
-from facetspark.plans.search_jobs import lookup_ids, match_all
+from facetspark.operators.search import SearchIndex
+from facetspark.plans.catalog import Catalog
+from facetspark.plans.search_jobs import lookup_ids, match_all, rank_relevance
 from facetspark.sources.changes import current_records
 
 CHANGES = [
@@ -48,3 +51,13 @@ def test_ids_are_looked_up_without_reading_values(spark, tables):
     found = lookup_ids(spark, tables)
     assert sorted(r["rec_id"] for r in found.collect()) == ["v", "x", "z"]
     assert not _reads_values(found)
+
+
+def test_records_are_counted_for_a_ranking_without_reading_their_values(spark, tables):
+    cat = Catalog(spark, tables)
+    sizes = SearchIndex(cat.records, scoped=True, ids=cat.record_ids()).written(f"{tables}/postings").sizes
+    assert sorted(map(tuple, sizes.collect())) == [("a", 2), ("b", 1)]
+    assert not _reads_values(sizes)
+    hits = rank_relevance(spark, tables, "fox", "dc:title").collect()
+    idf = 1 + math.log(3 / 4)
+    assert [tuple(h) for h in hits] == [(i + 1, r, round(idf * idf, 6)) for i, r in enumerate("vxz")]
