@@ -77,9 +77,10 @@ def _cross(arrays: list[Column]) -> Column:
 
 
 def combinations(requests: DataFrame, keys: Sequence[Sequence[str]] = DEFAULT_KEYS) -> DataFrame:
-    """``request_id, ts, stat, vals``: every value combination of every key, per request.
+    """``request_id, ts, stat, vals, is_first``: every value combination of every key, per request.
 
-    A request lacking a name of a key adds nothing to it.
+    A request lacking a name of a key adds nothing to it. ``is_first`` marks the first
+    of equal combinations of a request, so requests can be counted by adding up.
     """
     m = F.map_from_entries(F.transform("attrs", lambda a: F.struct(a["name"], a["vals"])))
     per_key = []
@@ -87,8 +88,9 @@ def combinations(requests: DataFrame, keys: Sequence[Sequence[str]] = DEFAULT_KE
         arrays = [F.coalesce(m[F.lit(n)], F.array().cast("array<string>")) for n in key]
         per_key.append(F.struct(F.lit(stat_name(key)).alias("stat"), _cross(arrays).alias("combos")))
     x = requests.select("request_id", "ts", F.explode(F.array(*per_key)).alias("k"))
-    x = x.select("request_id", "ts", F.col("k.stat").alias("stat"), F.explode("k.combos").alias("vals"))
-    return x
+    combos = F.col("k.combos")
+    marked = F.transform(combos, lambda v, i: F.struct(v.alias("vals"), (F.array_position(combos, v) == i + 1).alias("is_first")))
+    return x.select("request_id", "ts", F.col("k.stat").alias("stat"), F.inline(marked))
 
 
 def stat_combinations(combos: DataFrame) -> DataFrame:
@@ -279,13 +281,14 @@ def custom_measures(combos: DataFrame, grains: Sequence[str] = ("day", "month"))
     """``n, first_ts, last_ts, n_requests`` per stat, grain, bucket and vals.
 
     ``n`` merges by sum, ``first_ts`` by min, ``last_ts`` by max;
-    ``n_requests`` is an exact distinct count of request ids per bucket.
+    ``n_requests`` is an exact count of the requests in a bucket: each has one instant,
+    so the first of its equal combinations stands for it, and no ids are kept apart.
     """
     g = F.array(*[F.struct(F.lit(x).alias("grain"), trunc(x, F.col("ts")).alias("b")) for x in grains])
-    x = combos.select("request_id", "ts", "stat", "vals", F.explode(g).alias("g"))
+    x = combos.select("ts", "stat", "vals", "is_first", F.explode(g).alias("g"))
     return x.groupBy("stat", F.col("g.grain").alias("grain"), F.col("g.b").alias("bucket"), "vals").agg(
         F.count("*").alias("n"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count_distinct("request_id").alias("n_requests"),
+        F.count_if("is_first").alias("n_requests"),
     )
