@@ -7,7 +7,7 @@ import pytest
 
 from facetspark.operators.search import SearchIndex
 from facetspark.plans.catalog import Catalog
-from facetspark.plans.search_jobs import lookup_ids, match_all, rank_relevance
+from facetspark.plans.search_jobs import lookup_ids, match_all, rank_boosted, rank_relevance
 from facetspark.sources.changes import current_records
 
 CHANGES = [
@@ -61,3 +61,14 @@ def test_records_are_counted_for_a_ranking_without_reading_their_values(spark, t
     hits = rank_relevance(spark, tables, "fox", "dc:title").collect()
     idf = 1 + math.log(3 / 4)
     assert [tuple(h) for h in hits] == [(i + 1, r, round(idf * idf, 6)) for i, r in enumerate("vxz")]
+
+
+def test_a_boosted_ranking_reads_fields_only_for_their_words(spark, tables):
+    weights = spark.createDataFrame([("dc:title", 2.0)], "field string, boost double")
+    weights.write.parquet(f"{tables}/field_weights.parquet")
+    ranked = rank_boosted(spark, tables, "fox")
+    idf = 1 + math.log(3 / 4)
+    assert [tuple(h) for h in ranked.collect()] == [(i + 1, r, round(2 * idf * idf, 6)) for i, r in enumerate("vxz")]
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", ranked._jdf.queryExecution().executedPlan().toString())
+    assert any("value:" in columns for columns in scans)
+    assert all("value:" in columns for columns in scans if "field:" in columns)
