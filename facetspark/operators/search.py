@@ -65,7 +65,8 @@ class SearchIndex:
     """Postings and statistics of current records, scoped by collection or not.
 
     ``ids`` names the records (``collection, rec_id``, once each) where they are
-    known without reading their values.
+    known without reading their values. With ``terms`` set (an array), only the
+    postings of those terms are kept, which is all that a search for words needs.
     """
 
     records: DataFrame
@@ -73,6 +74,7 @@ class SearchIndex:
     fields: tuple[str, ...] | None = None
     postings_path: str | None = None
     ids: DataFrame | None = None
+    terms: Column | None = None
 
     def _scope(self, df: DataFrame) -> DataFrame:
         s = F.col("collection") if self.scoped else F.lit(ALL)
@@ -90,12 +92,15 @@ class SearchIndex:
         recs = self.records
         if self.fields is not None:
             recs = recs.filter(F.col("field").isin(list(self.fields)))
-        return self._scope(build_postings(recs, include_values=True))
+        postings = build_postings(recs, include_values=True)
+        if self.terms is not None:
+            postings = postings.filter(F.array_contains(self.terms, F.col("term")))
+        return self._scope(postings)
 
     def written(self, path: str) -> "SearchIndex":
         """The same index with its postings written once to ``path`` and read back."""
         self.postings.write.mode("overwrite").parquet(path)
-        return SearchIndex(self.records, self.scoped, self.fields, path, self.ids)
+        return SearchIndex(self.records, self.scoped, self.fields, path, self.ids, self.terms)
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -140,6 +145,14 @@ def literal_kinds(clauses: Sequence[tuple]) -> set[str]:
     return {clause_kind(c[1], c[2]) for c in clauses} | {"all"}
 
 
+def literal_terms(clauses: Sequence[tuple]) -> Column | None:
+    """The terms that ``(field, relation, term, ...)`` tuples look up; None if some clause compares or has a pattern."""
+    if not literal_kinds(clauses) <= {"terms", "all"}:
+        return None
+    looked_up = [F.concat(analyze(F.lit(c[2])), F.array(F.lit(c[2]))) for c in clauses]
+    return F.flatten(F.array(*looked_up)) if looked_up else None
+
+
 def and_query(spark: SparkSession, clauses: Sequence[tuple], scope: str = ALL) -> DataFrame:
     """One conjunction of ``(field, relation, term)`` or ``(field, relation, term, boost)``."""
     rows = []
