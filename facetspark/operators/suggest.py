@@ -70,10 +70,10 @@ def _grams(word: Column, n: int) -> Column:
 
 
 def gram_index(dictionary: DataFrame) -> DataFrame:
-    """``n, gram, term, df``: bigrams and trigrams of every dictionary term."""
-    bi = dictionary.select(F.lit(2).alias("n"), F.explode(_grams(F.col("term"), 2)).alias("gram"), "term", "df")
-    tri = dictionary.select(F.lit(3).alias("n"), F.explode(_grams(F.col("term"), 3)).alias("gram"), "term", "df")
-    return bi.unionByName(tri)
+    """``n, gram, grams, term, df``: bigrams and trigrams of every dictionary term, each with all of its length."""
+    sized = F.array(*(F.struct(F.lit(n).alias("n"), _grams(F.col("term"), n).alias("grams")) for n in (2, 3)))
+    sets = dictionary.select(F.inline(sized), "term", "df")
+    return sets.select("n", F.explode_outer("grams").alias("gram"), "grams", "term", "df").filter(F.col("gram").isNotNull())
 
 
 def suggest_words(
@@ -87,9 +87,12 @@ def suggest_words(
     descending, then term. Words already in the dictionary get nothing.
     """
     w = words.select("word").distinct().join(dictionary.select(F.col("term").alias("word")), "word", "left_anti")
+    # short tables that make many pairs: both are dealt out to all tasks, whichever of them is copied
+    n_tasks = int(dictionary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = F.when(F.length("word") <= 5, F.lit(2)).otherwise(F.lit(3))
-    wg = w.select("word", n.alias("n"), F.explode(F.when(F.length("word") <= 5, _grams(F.col("word"), 2)).otherwise(_grams(F.col("word"), 3))).alias("gram"))
-    cand = wg.join(gram_index(dictionary), ["n", "gram"]).select("word", "term", "df").distinct()
+    grams = F.when(F.length("word") <= 5, _grams(F.col("word"), 2)).otherwise(_grams(F.col("word"), 3))
+    wg = w.select("word", n.alias("n"), grams.alias("asked")).repartition(n_tasks, "n", "word").select("*", F.explode_outer("asked").alias("gram"))
+    cand = wg.join(gram_index(dictionary.repartition(n_tasks, "term", "df")), ["n", "gram"])
     lw, lt = F.length("word"), F.length("term")
     longer = F.greatest(lw, lt)
     # similarity >= m needs |lw - lt| <= (1 - m) * longer
@@ -97,6 +100,9 @@ def suggest_words(
     d = F.levenshtein(F.col("word"), F.col("term"))
     sim = F.lit(1.0) - d / longer
     scored = cand.withColumn("sim", sim).filter(F.col("sim") >= F.lit(min_similarity))
+    # a pair that shares several n-grams is kept where it shares the first, so pairs need not be gathered
+    first = F.get(F.array_intersect("asked", "grams"), F.lit(0))
+    scored = scored.filter(F.col("gram") == first).select("word", "term", "df", "sim")
     ranked = top_n_per_group(
         scored, ["word"], [F.col("sim").desc(), F.col("df").desc(), F.col("term").asc()], count
     )

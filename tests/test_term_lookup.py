@@ -1,9 +1,12 @@
 """Looking up words and terms without indexing whole records, on records made up for the test."""
 
+import re
+
 import pytest
 
 from facetspark.operators.postings import build_postings, distinct_terms, term_dictionary
 from facetspark.operators.search import SearchIndex, and_query, evaluate, literal_terms
+from facetspark.operators.suggest import suggest_words
 from facetspark.plans.search_jobs import faceted_search
 
 RECORDS = [
@@ -38,6 +41,15 @@ def test_a_search_for_words_keeps_their_postings_alone(spark, records):
     assert literal_terms([("__all__", "=", "re*")]) is None and literal_terms([("__all__", ">", "red")]) is None
 
 
+def test_close_terms_are_paired_once_without_gathering_pairs(spark):
+    dictionary = spark.createDataFrame([("banana", 3), ("bananas", 5), ("cabana", 1), ("sea", 2)], "term string, df long")
+    found = suggest_words(dictionary, spark.createDataFrame([("bananna",), ("seaa",), ("sea",)], "word string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("bananna", 1, "banana"), ("bananna", 2, "bananas"), ("bananna", 3, "cabana"), ("seaa", 1, "sea"),
+    ]
+    assert not re.search(r"Aggregate.*keys=\[word#\d+, term#", _plan(found)) and "[word#" in _plan(found)
+
+
 def test_all_parts_of_an_answer_read_the_same_written_hits(spark, tmp_path):
     rows = {
         "record_changes": ([(1, "a", "x", "add", 1), (2, "a", "y", "add", 2)], "txn_id long, collection string, rec_id string, op string, change_seq long"),
