@@ -8,6 +8,7 @@ from facetspark.operators.postings import build_postings, distinct_terms, term_d
 from facetspark.operators.search import SearchIndex, and_query, evaluate, literal_terms
 from facetspark.operators.suggest import suggest_words
 from facetspark.plans.search_jobs import faceted_search
+from facetspark.streaming import changes
 
 RECORDS = [
     ("a", "x", "__all__", ["Red fox", "red  sea", ""]), ("a", "x", "untokenized.type", ["Red fox", "Red fox"]),
@@ -32,6 +33,12 @@ def test_terms_are_found_without_gathering_postings(records):
     assert "Exchange" not in _plan(terms) and "Aggregate" not in _plan(terms)
 
 
+def test_a_stream_counts_terms_without_gathering_postings(records):
+    terms = changes.record_terms(records)
+    assert sorted(terms.collect()) == sorted(build_postings(records).select("collection", "field", "term").collect())
+    assert "Exchange" not in _plan(terms) and "Aggregate" not in _plan(terms)
+
+
 def test_a_search_for_words_keeps_their_postings_alone(spark, records):
     clauses = [("__all__", "=", "RED"), ("untokenized.type", "exact", "Red fox")]
     index = SearchIndex(records, terms=literal_terms(clauses))
